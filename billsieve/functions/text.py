@@ -35,12 +35,21 @@ def _named_entities() -> tuple[tuple[str, str], ...]:
     return tuple(sorted(table.items()))
 
 
+_ENTITY_MAP: dict[int, Column] = {}
+
+
 def _named_entity_map() -> Column:
-    args = []
-    for name, char in _named_entities():
-        args.append(F.lit(name))
-        args.append(F.lit(char))
-    return F.create_map(*args)
+    """The entity table as one map literal, built once per Spark context and reused."""
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    key = id(sc)
+    if key not in _ENTITY_MAP:
+        names = [n for n, _ in _named_entities()]
+        chars = [c for _, c in _named_entities()]
+        _ENTITY_MAP.clear()
+        _ENTITY_MAP[key] = F.map_from_arrays(F.lit(names), F.lit(chars))
+    return _ENTITY_MAP[key]
 
 
 def _codepoint_to_string(hex_digits: Column) -> Column:

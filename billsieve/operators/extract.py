@@ -23,41 +23,52 @@ from billsieve.functions.html import (
     map_last_wins,
     table_grid,
 )
+from billsieve.functions.memo import memo_column
 from billsieve.functions.text import clean_or_null, clean_text
 
-CARD = F.col("card_html")
+CARD = "card_html"
 CARD_KEYS = ["capture_id", "card_pos"]
 
 
-def bill_type(card: Column = CARD, markup: Markup = MARKUP) -> Column:
+def _c(card: Column | str) -> Column:
+    return F.col(card) if isinstance(card, str) else card
+
+
+@memo_column
+def bill_type(card: Column | str = CARD, markup: Markup = MARKUP) -> Column:
     """Clean text of the card's first ``h4``."""
-    return first_element_text(card, tag="h4")
+    return first_element_text(_c(card), tag="h4")
 
 
-def title(card: Column = CARD, markup: Markup = MARKUP) -> Column:
+@memo_column
+def title(card: Column | str = CARD, markup: Markup = MARKUP) -> Column:
     """Clean text of the first element with the title class token."""
-    return first_element_text(card, class_token(markup.title_class))
+    return first_element_text(_c(card), class_token(markup.title_class))
 
 
-def summary(card: Column = CARD, markup: Markup = MARKUP) -> Column:
+@memo_column
+def summary(card: Column | str = CARD, markup: Markup = MARKUP) -> Column:
     """Clean text of the first element whose id is ``sumario`` plus digits."""
-    return first_element_text(card, id_matching(markup.summary_id))
+    return first_element_text(_c(card), id_matching(markup.summary_id))
 
 
-def link(card: Column = CARD, markup: Markup = MARKUP) -> Column:
+@memo_column
+def link(card: Column | str = CARD, markup: Markup = MARKUP) -> Column:
     """``href`` of the card's first element holding both button class tokens."""
-    tag = first_start_tag(card, *[class_token(t) for t in markup.link_classes])
+    tag = first_start_tag(_c(card), *[class_token(t) for t in markup.link_classes])
     return attribute(tag, "href")
 
 
-def metadata_spans(card: Column = CARD, markup: Markup = MARKUP) -> Column:
+@memo_column
+def metadata_spans(card: Column | str = CARD, markup: Markup = MARKUP) -> Column:
     """Raw inner HTML of each ``span`` of the card's first metadata block."""
-    block = first_element_inner(card, class_token(markup.metadata_class))
+    block = first_element_inner(_c(card), class_token(markup.metadata_class))
     spans = F.regexp_extract_all(block, F.lit(r"(?is)<span\b[^>]*>(.*?)</span\s*>"), 1)
     return F.coalesce(spans, F.array().cast("array<string>"))
 
 
-def metadata_entries(card: Column = CARD, markup: Markup = MARKUP) -> Column:
+@memo_column
+def metadata_entries(card: Column | str = CARD, markup: Markup = MARKUP) -> Column:
     """``array<struct<key, value>>`` of the metadata block, in order, malformed spans skipped.
 
     The label is the clean text of a span's first child element with one
@@ -76,20 +87,23 @@ def metadata_entries(card: Column = CARD, markup: Markup = MARKUP) -> Column:
             F.when(has_child, value).alias("value"),
         )
 
-    entries = F.transform(metadata_spans(card, markup), entry)
+    entries = F.transform(metadata_spans(_c(card), markup), entry)
     return F.filter(entries, lambda e: (F.coalesce(e["key"], F.lit("")) != "") & (F.coalesce(e["value"], F.lit("")) != ""))
 
 
-def metadata(card: Column = CARD, markup: Markup = MARKUP) -> Column:
+@memo_column
+def metadata(card: Column | str = CARD, markup: Markup = MARKUP) -> Column:
     """Metadata block as a map from label to value; a repeated label keeps its last value."""
-    return map_last_wins(metadata_entries(card, markup))
+    return map_last_wins(metadata_entries(_c(card), markup))
 
 
-def docket_text(card: Column = CARD, markup: Markup = MARKUP) -> Column:
+@memo_column
+def docket_text(card: Column | str = CARD, markup: Markup = MARKUP) -> Column:
     """Clean text of the span that holds the docket id, ``NULL`` without it."""
-    return clean_text(F.get(metadata_spans(card, markup), markup.docket_span))
+    return clean_text(F.get(metadata_spans(_c(card), markup), markup.docket_span))
 
 
+@memo_column
 def docket_id(text: Column) -> Column:
     """Trailing ``number-ORIGIN-yyyy`` of the text, else its trailing ``number/yy``; else ``NULL``."""
     dashed = F.regexp_extract(text, r"(\d+-(?:D|S|PE)-\d{4})$", 1)
@@ -97,29 +111,35 @@ def docket_id(text: Column) -> Column:
     return F.coalesce(F.nullif(dashed, F.lit("")), F.nullif(slashed, F.lit("")))
 
 
+@memo_column
 def table_inner(card: Column, css_class: str) -> Column:
     """Inner HTML of the card's first table with the class token, ``NULL`` when absent."""
-    return first_element_inner(card, class_token(css_class), tag="table")
+    return first_element_inner(_c(card), class_token(css_class), tag="table")
 
 
+@memo_column
 def child_table(card: Column, css_class: str) -> Column:
     """A child table as an ordered list of maps from header to cell; empty when absent."""
-    return grid_to_maps(table_grid(table_inner(card, css_class)))
+    return grid_to_maps(table_grid(table_inner(_c(card), css_class)))
 
 
-def signers(card: Column = CARD, markup: Markup = MARKUP) -> Column:
-    return child_table(card, markup.signers_class)
+@memo_column
+def signers(card: Column | str = CARD, markup: Markup = MARKUP) -> Column:
+    return child_table(_c(card), markup.signers_class)
 
 
-def referrals(card: Column = CARD, markup: Markup = MARKUP) -> Column:
+@memo_column
+def referrals(card: Column | str = CARD, markup: Markup = MARKUP) -> Column:
     """Only the lower chamber's referral table is read."""
-    return child_table(card, markup.referrals_class)
+    return child_table(_c(card), markup.referrals_class)
 
 
-def proceedings(card: Column = CARD, markup: Markup = MARKUP) -> Column:
-    return child_table(card, markup.proceedings_class)
+@memo_column
+def proceedings(card: Column | str = CARD, markup: Markup = MARKUP) -> Column:
+    return child_table(_c(card), markup.proceedings_class)
 
 
+@memo_column
 def table_cells(card: Column, css_class: str, section: str) -> Column:
     """Long-form cells ``array<struct<section, row_no, col_no, header, value>>`` of a table."""
 
@@ -140,7 +160,7 @@ def table_cells(card: Column, css_class: str, section: str) -> Column:
 
         return F.flatten(F.transform(grid["rows"], row_cells))
 
-    return let(table_grid(table_inner(card, css_class)), build)
+    return let(table_grid(table_inner(_c(card), css_class)), build)
 
 
 def split_docket(exp: Column) -> dict[str, Column]:
@@ -228,17 +248,17 @@ def split_dockets(keyed: DataFrame) -> DataFrame:
     return keyed.select("exp").distinct().select("exp", *[c.alias(n) for n, c in parts.items()])
 
 
-def bill_fields(card: Column = CARD, markup: Markup = MARKUP) -> list[Column]:
+def bill_fields(card: Column | str = CARD, markup: Markup = MARKUP) -> list[Column]:
     """Every extracted field of a bill, as named columns."""
     return [
-        bill_type(card, markup).alias("bill_type"),
-        title(card, markup).alias("title"),
-        link(card, markup).alias("link"),
-        summary(card, markup).alias("summary"),
-        metadata(card, markup).alias("metadata"),
-        signers(card, markup).alias("signers"),
-        referrals(card, markup).alias("referrals"),
-        proceedings(card, markup).alias("proceedings"),
+        bill_type(_c(card), markup).alias("bill_type"),
+        title(_c(card), markup).alias("title"),
+        link(_c(card), markup).alias("link"),
+        summary(_c(card), markup).alias("summary"),
+        metadata(_c(card), markup).alias("metadata"),
+        signers(_c(card), markup).alias("signers"),
+        referrals(_c(card), markup).alias("referrals"),
+        proceedings(_c(card), markup).alias("proceedings"),
     ]
 
 

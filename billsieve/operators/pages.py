@@ -7,7 +7,7 @@ small rows these jobs produce, not on whole pages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsieve.config import MARKUP, Markup
@@ -22,6 +22,7 @@ from billsieve.functions.html import (
     strip_non_markup,
     tag_boundaries,
 )
+from billsieve.functions.memo import memo_column
 from billsieve.functions.text import clean_text
 from billsieve.session import spread
 
@@ -45,24 +46,44 @@ def parse_pages(pages: DataFrame, markup: Markup = MARKUP) -> DataFrame:
     ``spread`` and parse every page twice, on the scan's few partitions.
     """
     pages = spread(pages, "capture_id")
-    main = r"(?is)<[A-Za-z][A-Za-z0-9]*\b" + id_matching(markup.error_container_id) + r"[^>]*>(.*)$"
-    in_main = F.regexp_extract(F.get(F.col("_split"), 0), main, 1)
-    h4_texts = F.regexp_extract_all(in_main, F.lit(r"(?is)<h4\b[^>]*>(.*?)</h4\s*>"), 1)
-    is_error = F.coalesce(F.exists(h4_texts, lambda t: clean_text(t) == markup.error_text), F.lit(False))
-    paginator = clean_text(first_element_inner(F.col("_markup"), class_token(markup.paginator_class)))
-    n_pages = F.regexp_extract(paginator, r"(?i)p\S{1,8}gina\s+\d+\s+de\s+(\d+)", 1)
-    cards = F.slice(F.col("_split"), 2, F.greatest(F.size("_split") - 1, F.lit(1)))
-    no_cards = F.array().cast("array<string>")
+    return _parse_columns(pages, markup)
+
+
+def _parse_columns(pages: DataFrame, markup: Markup) -> DataFrame:
     return (
-        pages.withColumn("_markup", strip_non_markup(F.col("html")))
-        .withColumn("_split", split_before(F.col("_markup"), markup.card_class, tag=markup.card_tag))
-        .withColumn("is_error", is_error)
-        .withColumn("n_pages_shown", F.nullif(n_pages, F.lit("")).try_cast("int"))
-        .withColumn("chunks", F.when(F.col("is_error") | (F.size("_split") <= 1), no_cards).otherwise(cards))
+        pages.withColumn("_markup", _page_expr(markup, "markup"))
+        .withColumn("_split", _page_expr(markup, "split"))
+        .withColumn("is_error", _page_expr(markup, "is_error"))
+        .withColumn("n_pages_shown", _page_expr(markup, "n_pages"))
+        .withColumn("chunks", _page_expr(markup, "chunks"))
         .drop("_markup", "_split")
     )
 
 
+@memo_column
+def _page_expr(markup: Markup, which: str) -> Column:
+    """One page-level expression, over the page's ``html`` and the helper columns ``_markup``, ``_split``."""
+    if which == "markup":
+        return strip_non_markup(F.col("html"))
+    if which == "split":
+        return split_before(F.col("_markup"), markup.card_class, tag=markup.card_tag)
+    if which == "is_error":
+        main = r"(?is)<[A-Za-z][A-Za-z0-9]*\b" + id_matching(markup.error_container_id) + r"[^>]*>(.*)$"
+        in_main = F.regexp_extract(F.get(F.col("_split"), 0), main, 1)
+        h4_texts = F.regexp_extract_all(in_main, F.lit(r"(?is)<h4\b[^>]*>(.*?)</h4\s*>"), 1)
+        return F.coalesce(F.exists(h4_texts, lambda t: clean_text(t) == markup.error_text), F.lit(False))
+    if which == "n_pages":
+        paginator = clean_text(first_element_inner(F.col("_markup"), class_token(markup.paginator_class)))
+        n_pages = F.regexp_extract(paginator, r"(?i)p\S{1,8}gina\s+\d+\s+de\s+(\d+)", 1)
+        return F.nullif(n_pages, F.lit("")).try_cast("int")
+    if which == "chunks":
+        cards = F.slice(F.col("_split"), 2, F.greatest(F.size("_split") - 1, F.lit(1)))
+        no_cards = F.array().cast("array<string>")
+        return F.when(F.col("is_error") | (F.size("_split") <= 1), no_cards).otherwise(cards)
+    raise ValueError(which)
+
+
+@memo_column
 def card_list(chunks, markup: Markup = MARKUP):
     """``array<struct<card_pos, card_html>>``: each chunk's card cut at its matching closing tag."""
 
