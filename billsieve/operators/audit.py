@@ -187,3 +187,12 @@ def page_frontier(crawls: DataFrame, keywords: DataFrame, captures: DataFrame, b
 def redelivered_captures(pages: DataFrame) -> DataFrame:
     """``(capture_id, n_copies)`` for captures delivered in more than one row."""
     return pages.groupBy("capture_id").agg(F.count(F.lit(1)).alias("n_copies")).filter(F.col("n_copies") > 1)
+
+
+# DuckDB SQL over ``result_pages`` stating what ``redelivered_captures`` returns.
+REDELIVERED_CAPTURES_SQL = """
+SELECT capture_id, count(*) AS n_copies
+FROM result_pages
+GROUP BY capture_id
+HAVING count(*) > 1
+"""

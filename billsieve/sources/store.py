@@ -162,3 +162,23 @@ def write_bill_store(bills: DataFrame, path: str, mode: str = "errorifexists") -
 def quarantine(unreadable: DataFrame, path: str) -> None:
     """Keep unreadable store files, with the reason, in a table of their own."""
     unreadable.write.mode("errorifexists").parquet(path)
+
+
+# DuckDB SQL over the ``store_files`` table stating what ``validate_store`` returns.
+STORE_VALIDATION_SQL = r"""
+WITH checked AS (
+  SELECT file_name, content,
+    CASE
+      WHEN regexp_replace(content, '\s+', '', 'g') = '' THEN 'empty'
+      WHEN NOT json_valid(content) OR json_type(content) <> 'OBJECT' THEN 'not_json'
+      WHEN coalesce(json_type(content, '$.exp'), '') <> 'VARCHAR' OR content->>'$.exp' = '' THEN 'no_exp'
+    END AS reason
+  FROM store_files
+)
+SELECT file_name,
+       reason IS NULL AS readable,
+       reason,
+       CASE WHEN reason IS NULL THEN content->>'$.exp' END AS exp,
+       CASE WHEN reason IS NULL THEN file_name = replace(content->>'$.exp', '/', '_') || '.json' END AS name_matches
+FROM checked
+"""

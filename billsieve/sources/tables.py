@@ -92,3 +92,14 @@ def scan_result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.dropDuplicates(["capture_id"]).select(
         "capture_id", "crawl_id", "search_id", "kw_pos", "keyword", "page_no", "url", "fetched_at", "html"
     )
+
+
+# DuckDB SQL over ``result_pages`` stating what ``scan_result_pages`` returns.
+DISTINCT_CAPTURES_SQL = r"""
+SELECT DISTINCT capture_id, crawl_id, search_id, kw_pos, keyword,
+       CASE WHEN regexp_matches(url, '[?&]pagina=')
+            THEN TRY_CAST(regexp_extract(url, '[?&]pagina=([^&#]*)', 1) AS INTEGER)
+            ELSE 1 END AS page_no,
+       url, fetched_at, html
+FROM result_pages
+"""
