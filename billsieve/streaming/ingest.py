@@ -124,7 +124,9 @@ def start_error_log(page_stream: DataFrame, out_dir: str, checkpoint: str, avail
 
     Each batch brings the pages whose status changed; the statuses of the
     crawls involved are merged and rewritten (dynamic partition overwrite),
-    then those crawls' logs are rewritten.  Other crawls are not touched.
+    then those crawls' logs are rewritten.  Other crawls are not touched.  A
+    crawl whose failed pages have all been fetched again has an empty log
+    (one blank line).
     """
     status_path = os.path.join(out_dir, "status")
     log_path = os.path.join(out_dir, "log")
@@ -147,7 +149,17 @@ def start_error_log(page_stream: DataFrame, out_dir: str, checkpoint: str, avail
                 .partitionBy("crawl_id")
                 .parquet(status_path)
             )
-            AU.write_error_log(log_lines(merged), log_path)
+            lines = log_lines(merged)
+            # A crawl whose failed pages all recovered gets an empty log (one blank line),
+            # which replaces its old log; dynamic overwrite cannot remove a partition.
+            cleared = crawls.join(lines.select("crawl_id").distinct(), "crawl_id", "left_anti").select(
+                "crawl_id",
+                F.lit(None).cast("string").alias("keyword"),
+                F.lit(None).cast("int").alias("page_no"),
+                F.lit(None).cast("string").alias("line"),
+                F.lit(0).alias("line_no"),
+            )
+            AU.write_error_log(lines.unionByName(cleared), log_path)
         finally:
             changed.unpersist()
 
