@@ -109,6 +109,14 @@ def start_error_counts(page_stream: DataFrame, out_path: str, checkpoint: str, a
 # --- failed-page log ------------------------------------------------------------------------
 
 
+STATUS_SCHEMA = "keyword string, page_no int, has_error boolean, has_good boolean, kw_pos int, crawl_id bigint"
+
+
+def read_status(spark: SparkSession, status_path: str) -> DataFrame:
+    """The page-status table of ``start_error_log``, with its explicit schema."""
+    return spark.read.schema(STATUS_SCHEMA).parquet(status_path)
+
+
 def page_status_stream(page_stream: DataFrame) -> DataFrame:
     """Streaming per-page status: error capture seen, good capture seen, keyword position."""
     caps = parse_pages(page_stream).select("crawl_id", "keyword", "kw_pos", "page_no", "is_error")
@@ -138,7 +146,7 @@ def start_error_log(page_stream: DataFrame, out_dir: str, checkpoint: str, avail
             crawls = changed.select("crawl_id").distinct()
             merged = changed
             if _exists(spark, status_path):
-                old = spark.read.parquet(status_path).join(crawls, "crawl_id", "left_semi")
+                old = read_status(spark, status_path).join(crawls, "crawl_id", "left_semi")
                 old = old.join(changed.select("crawl_id", "keyword", "page_no"), ["crawl_id", "keyword", "page_no"], "left_anti")
                 merged = changed.unionByName(old.select(*changed.columns))
             merged = merged.checkpoint()

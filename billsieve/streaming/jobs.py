@@ -57,7 +57,7 @@ def stream_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_error_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "error_log_stream")
     _run(I.start_error_log(_pages(spark, tables_dir), out, os.path.join(out, "_checkpoint")))
-    status = spark.read.parquet(os.path.join(out, "status"))
+    status = I.read_status(spark, os.path.join(out, "status"))
     return I.log_lines(status).select("crawl_id", "keyword", "page_no", "line")
 
 

@@ -70,7 +70,7 @@ def test_error_counts_and_log_match_batch(spark, tables_dir, scratch):
 
     out = os.path.join(scratch, "log")
     run(I.start_error_log(I.read_page_stream(spark, glob, 1), out, os.path.join(scratch, "c2")))
-    got = rows_of(I.log_lines(spark.read.parquet(os.path.join(out, "status"))))
+    got = rows_of(I.log_lines(I.read_status(spark, os.path.join(out, "status"))))
     assert got == rows_of(jobs.write_error_log(spark, tables_dir))
     text = {ln.value for ln in spark.read.text(os.path.join(out, "log")).collect() if ln.value != ""}
     assert text == {r.line for r in jobs.write_error_log(spark, tables_dir).collect()}
