@@ -271,21 +271,26 @@ def explode_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SE.explode_keywords(specs_of(spark, tables_dir))
 
 
+def searchable_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bill columns the search rules read, checkpointed: the searches read them several times."""
+    return bills_of(spark, tables_dir).select(*S.BILL_FIELDS, "title", "summary").checkpoint()
+
+
 def run_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    specs = specs_of(spark, tables_dir)
-    return S.run_searches(bills_of(spark, tables_dir), specs, SE.explode_keywords(specs))
+    specs = specs_of(spark, tables_dir).checkpoint()
+    return S.run_searches(searchable_bills(spark, tables_dir), specs, SE.explode_keywords(specs))
 
 
 def search_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    specs = specs_of(spark, tables_dir)
+    specs = specs_of(spark, tables_dir).checkpoint()
     kws = SE.explode_keywords(specs)
-    matches = S.run_searches(bills_of(spark, tables_dir), specs, kws)
+    matches = S.run_searches(searchable_bills(spark, tables_dir), specs, kws)
     return S.search_match_counts(specs, kws, matches)
 
 
 def search_result_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    specs = specs_of(spark, tables_dir)
-    local = S.run_searches(bills_of(spark, tables_dir), specs, SE.explode_keywords(specs))
+    specs = specs_of(spark, tables_dir).checkpoint()
+    local = S.run_searches(searchable_bills(spark, tables_dir), specs, SE.explode_keywords(specs))
     site = keyed_of(spark, tables_dir).select("search_id", "keyword", "exp")
     return S.search_result_diff(site, local)
 
@@ -396,7 +401,7 @@ def union_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next store snapshot: stored bills with merged keywords plus newly found bills."""
     records, unreadable = records_of(spark, tables_dir)
-    bills = bills_of(spark, tables_dir)
+    bills = bills_of(spark, tables_dir).checkpoint()
     merged = ST.merge_with_store(bills, records, keep_store_only=True).checkpoint()
     found = bills.select("exp")
     left_out = unreadable.join(found.select(F.concat(F.translate("exp", "/", "_"), F.lit(".json")).alias("file_name")), "file_name", "left_anti")

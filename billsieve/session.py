@@ -48,3 +48,21 @@ def count_at_most(df: DataFrame, limit: int) -> int | None:
     """Row count of ``df`` if it is at most ``limit``, else ``None`` (reads at most limit + 1 rows)."""
     n = df.limit(limit + 1).count()
     return n if n <= limit else None
+
+
+# Session settings the jobs are tuned for.  The page and card expressions are
+# wide; splitting generated code into small methods keeps every method under
+# the JVM's size limit for just-in-time compilation (larger methods would run
+# interpreted).  Adaptive execution re-plans shuffles at run time.
+RECOMMENDED_CONF = {
+    "spark.sql.codegen.methodSplitThreshold": "256",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply ``RECOMMENDED_CONF`` to a session (an explicit, opt-in call)."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
+    return spark
