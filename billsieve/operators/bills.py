@@ -142,3 +142,13 @@ def assemble_bills(keyed: DataFrame, markup: Markup = MARKUP) -> DataFrame:
 def bills_from_pages(pages: DataFrame, markup: Markup = MARKUP) -> DataFrame:
     """``assemble_bills`` over every keyed card of the given pages."""
     return assemble_bills(keyed_cards(pages, markup), markup)
+
+
+def last_cards(keyed: DataFrame) -> DataFrame:
+    """One row per docket id with its last card in first-seen order: ``exp, card_html, last_capture_id``.
+
+    The maximum is taken map-side first, so only one card per bill and
+    partition is shuffled, and only that card is parsed later.
+    """
+    last = keyed.groupBy("exp").agg(F.max(F.struct(*[F.col(c) for c in ORDER_FIELDS], F.col("card_html"))).alias("card"))
+    return last.select("exp", F.col("card.card_html").alias("card_html"), F.col("card.capture_id").alias("last_capture_id"))

@@ -391,6 +391,14 @@ def upsert_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return updated.select("file_name", "exp", "keywords", "n_added", "title")
 
 
+def stale_store_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored records that are older than the pages: fewer proceedings than the bill's latest card."""
+    records, _ = records_of(spark, tables_dir)
+    last = B.last_cards(keyed_of(spark, tables_dir))
+    latest = last.select("exp", "last_capture_id", F.size(X.proceedings(F.col("card_html"))).cast("int").alias("latest_n_proceedings"))
+    return ST.stale_records(records, latest)
+
+
 def union_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     records, _ = records_of(spark, tables_dir)
     stored = records.select("exp", F.lit("store").alias("source"), "title", "keywords", "written_at")

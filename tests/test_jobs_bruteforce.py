@@ -326,3 +326,16 @@ def test_reports(spark, world):
     order.sort()
     want_seq = {(e, i, n + 1) for n, (_, e, i) in enumerate(order)}
     assert rows_of(jobs.order_report(spark, world.dir), ["exp", "row_no", "seq"]) == want_seq
+
+
+def test_stale_store_records(spark, world):
+    bills = world.all_bills
+    want = set()
+    for r in world.records:
+        b = bills.get(r["exp"])
+        if b is None:
+            continue
+        last = b["all_cards"][-1]
+        if len(last["proceedings"]) > len(r["proceedings"]):
+            want.add((r["file_name"], r["exp"], len(r["proceedings"]), len(last["proceedings"]), last["capture_id"]))
+    assert rows_of(jobs.stale_store_records(spark, world.dir)) == want
