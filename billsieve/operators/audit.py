@@ -102,8 +102,17 @@ def write_error_log(log: DataFrame, path: str) -> None:
     )
 
 
+def found_exps(captures: DataFrame, *keys: str) -> DataFrame:
+    """Distinct docket ids per group of captures, from ``capture_summaries(with_exps=True)``."""
+    return captures.select(*keys, F.explode(F.col("exps")).alias("exp"))
+
+
 def crawl_audit(captures: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Audit of each ``(crawl_id, keyword)``: pages expected, captured, failed and missing, cards, bills."""
+    """Audit of each ``(crawl_id, keyword)``: pages expected, captured, failed and missing, cards, bills.
+
+    ``keyed`` has at least ``crawl_id, keyword, exp``: the keyed cards, or
+    ``found_exps`` of the captures.
+    """
     counts = page_counts(captures).drop("search_id")
     status = page_status(captures)
     pages = status.groupBy(*SEARCH_KEYS).agg(

@@ -131,12 +131,22 @@ def split_cards(pages: DataFrame, markup: Markup = MARKUP) -> DataFrame:
     )
 
 
-def capture_summaries(pages: DataFrame, markup: Markup = MARKUP) -> DataFrame:
-    """One small row per distinct capture: keys, error flag, paginator and card count."""
+def capture_summaries(pages: DataFrame, markup: Markup = MARKUP, with_exps: bool = False) -> DataFrame:
+    """One small row per distinct capture: keys, error flag, paginator and card count.
+
+    With ``with_exps``, also ``exps``: the docket ids of the capture's cards,
+    so audits that count bills need no second parse of the pages.
+    """
     parsed = parse_pages(pages, markup)
-    return parsed.select(
+    cols = [
         *PAGE_KEYS,
         "is_error",
         "n_pages_shown",
         F.when(F.col("is_error"), F.lit(0)).otherwise(F.size("chunks")).alias("n_cards"),
-    ).dropDuplicates(["capture_id"])
+    ]
+    if with_exps:
+        from billsieve.operators.extract import docket_id, docket_text
+
+        ids = F.transform(card_list(F.col("chunks"), markup), lambda c: docket_id(docket_text(c["card_html"], markup)))
+        cols.append(F.filter(ids, lambda e: e.isNotNull()).alias("exps"))
+    return parsed.select(*cols).dropDuplicates(["capture_id"])

@@ -201,12 +201,13 @@ def changed_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_bills_per_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.new_bills_per_crawl(keyed_of(spark, tables_dir), read_table(spark, tables_dir, "crawls"))
+    captures = capture_summaries(pages_of(spark, tables_dir), with_exps=True)
+    return A.new_bills_per_crawl(AU.found_exps(captures, "crawl_id"), read_table(spark, tables_dir, "crawls"))
 
 
 def approx_bills_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = pages_of(spark, tables_dir)
-    return A.approx_bills_per_keyword(pages, B.keyed_cards(pages))
+    captures = capture_summaries(pages_of(spark, tables_dir), with_exps=True).checkpoint()
+    return A.approx_bills_per_keyword(captures, AU.found_exps(captures, "keyword"))
 
 
 # --- crawl audit ---------------------------------------------------------------------
@@ -233,15 +234,14 @@ def write_error_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crawl_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit every crawl's keyword searches, and write the failed-page log."""
-    pages = pages_of(spark, tables_dir)
-    captures = capture_summaries(pages).checkpoint()
+    captures = capture_summaries(pages_of(spark, tables_dir), with_exps=True).checkpoint()
     AU.write_error_log(AU.error_log(captures), fresh_dir(spark, "error_log"))
-    return AU.crawl_audit(captures, B.keyed_cards(pages))
+    return AU.crawl_audit(captures, AU.found_exps(captures, "crawl_id", "keyword"))
 
 
 def crawl_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = pages_of(spark, tables_dir)
-    return AU.crawl_summary(read_table(spark, tables_dir, "crawls"), capture_summaries(pages), B.keyed_cards(pages))
+    captures = capture_summaries(pages_of(spark, tables_dir), with_exps=True).checkpoint()
+    return AU.crawl_summary(read_table(spark, tables_dir, "crawls"), captures, AU.found_exps(captures, "crawl_id"))
 
 
 def page_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
