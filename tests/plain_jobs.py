@@ -1,7 +1,7 @@
 """Plain-Python versions of the jobs, for tests only.
 
 They read the tables with DuckDB into Python values, parse pages with the
-DOM reading of ``reference_parse`` and compute each result with loops and
+DOM reading of ``dom_reading`` and compute each result with loops and
 dictionaries: slow, obvious and independent of the Spark plans.
 """
 
@@ -16,7 +16,7 @@ from urllib.parse import parse_qs, urlparse
 
 import duckdb
 
-from reference_parse import card_fields, docket_year, page_facts
+from dom_reading import card_fields, docket_year, page_facts
 
 
 def table(tables_dir: str, name: str) -> list[dict]:

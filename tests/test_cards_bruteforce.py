@@ -10,7 +10,7 @@ from billsieve.operators import extract as X
 from billsieve.operators.pages import page_cards, parse_pages
 from billsieve.sources.tables import read_result_pages, table_path
 
-from reference_parse import card_fields, page_facts
+from dom_reading import card_fields, page_facts
 
 FIELDS = ["bill_type", "title", "summary", "link", "metadata", "signers", "referrals", "proceedings", "text", "id_text", "exp"]
 

@@ -1,4 +1,4 @@
-"""Every job over whole tables, against the plain-Python versions in ``reference_jobs``."""
+"""Every job over whole tables, against the plain-Python versions in ``plain_jobs``."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pytest
 from billsieve.plans import jobs
 
 from conftest import data_dir
-from reference_jobs import World, fold, norm, rows_of
+from plain_jobs import World, fold, norm, rows_of
 
 MAP_FIELDS = ["metadata", "signers", "referrals", "proceedings"]
 
@@ -106,7 +106,7 @@ def test_changed_bills(spark, world):
 
 
 def test_new_bills_per_crawl(spark, world):
-    from reference_jobs import table
+    from plain_jobs import table
 
     runs = {r["crawl_id"]: r for r in table(world.dir, "crawls")}
     first = {}
@@ -162,7 +162,7 @@ def test_audit(spark, world):
 
 
 def test_crawl_summary(spark, world):
-    from reference_jobs import table
+    from plain_jobs import table
 
     want = set()
     for run in table(world.dir, "crawls"):

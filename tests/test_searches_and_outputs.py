@@ -15,7 +15,7 @@ from billsieve.plans import jobs
 from billsieve.sources import archive as AR
 
 from conftest import data_dir
-from reference_jobs import World, fold, norm, rows_of, table
+from plain_jobs import World, fold, norm, rows_of, table
 
 FIELDS = {
     "strTipo": "bill_type", "strNumExp": "docket_number", "strNumExpOrig": "docket_origin", "strNumExpAnio": "docket_year",
@@ -235,7 +235,7 @@ def test_write_bill_store_round_trip(spark, world):
 def test_archives(spark, world):
     got = rows_of(jobs.archive_by_year(spark, world.dir))
     assert got == {(e, b["docket_year"]) for e, b in world.all_bills.items()}
-    from reference_parse import docket_year
+    from dom_reading import docket_year
 
     by_year = defaultdict(list)
     for r in world.records:
@@ -274,7 +274,7 @@ def test_archive_replaces_only_years_written(spark, scratch):
 def test_report_all_labels(spark, world):
     df = jobs.report_all_labels(spark, world.dir)
     labels = {k for b in world.all_bills.values() for k in b["metadata"]}
-    from reference_jobs import label_column
+    from plain_jobs import label_column
 
     for lb in labels:
         assert label_column(lb) in df.columns

@@ -15,7 +15,7 @@ from billsieve.sources.tables import read_table
 from billsieve.streaming import ingest as I
 
 from conftest import data_dir
-from reference_jobs import rows_of
+from plain_jobs import rows_of
 
 
 def arrivals(spark, tables_dir: str, folder: str, parts: int = 4) -> str:
