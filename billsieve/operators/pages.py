@@ -127,7 +127,7 @@ def split_cards(pages: DataFrame, markup: Markup = MARKUP) -> DataFrame:
     """
     cards = page_cards(pages, markup)
     return cards.dropDuplicates(["capture_id", "card_pos"]).select(
-        "capture_id", "card_pos", "crawl_id", "search_id", "kw_pos", "keyword", "page_no", "card_html"
+        "capture_id", "card_pos", "crawl_id", "search_id", "kw_pos", "keyword", "page_no", "fetched_at", "card_html"
     )
 
 

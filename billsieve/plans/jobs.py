@@ -84,7 +84,7 @@ def flag_error_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per card of each good capture, with its position and HTML."""
-    return _split_cards(pages_of(spark, tables_dir))
+    return _split_cards(pages_of(spark, tables_dir)).drop("fetched_at")
 
 
 def key_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
