@@ -26,7 +26,10 @@ def blank_search_cards(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def new_bills(pages: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(bills, rejects)``: blank-search bills without a readable stored record."""
+    """``(bills, rejects)``: blank-search bills without a readable stored record.
+
+    ``records`` needs only an ``exp`` column: the docket ids already stored.
+    """
     keyed, rejects = blank_search_cards(pages)
     fresh = new_cards_only(keyed, records)
     return B.assemble_bills(fresh), rejects
@@ -40,8 +43,7 @@ def harvest(pages: DataFrame, store_path: str, rejects_path: str) -> DataFrame:
     rows written, not a recomputation against the grown store.
     """
     spark = pages.sparkSession
-    records = SO.scan_bill_store(spark, store_path)
-    bills, rejects = new_bills(pages, records)
+    bills, rejects = new_bills(pages, SO.stored_exps(spark, store_path))
     bills = bills.checkpoint()
     rejects.select("capture_id", "card_pos", "id_text", "reason").dropDuplicates(X.CARD_KEYS).write.mode(
         "append"

@@ -431,15 +431,17 @@ def refresh_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def harvest_all(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Bills of blank searches that the store lacks, appended to the store.
 
-    The store starts as a copy of ``store_files`` under the working folder
-    unless ``store_path`` names an existing store.  Returns the harvested
-    bills; a rerun over the same pages and the updated store returns none.
+    The store starts as a copy of the readable documents of ``store_files``
+    under the working folder (unreadable ones are quarantined, so their bills
+    are harvested again) unless ``store_path`` names an existing store.
+    Returns the harvested bills; a rerun over the same pages and the updated
+    store returns none.
     """
     from billsieve.plans.harvest import harvest
 
     if store_path is None:
         store_path = fresh_dir(spark, "bill_store")
-        read_table(spark, tables_dir, "store_files").write.parquet(store_path)
+        SO.import_store(read_table(spark, tables_dir, "store_files"), store_path, fresh_dir(spark, "store_quarantine"))
     return harvest(pages_of(spark, tables_dir), store_path, fresh_dir(spark, "rejected_cards")).select(*BILL_OUTPUT)
 
 

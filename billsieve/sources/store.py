@@ -131,11 +131,12 @@ def scan_bill_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def bill_documents(bills: DataFrame, written_at: Column | None = None) -> DataFrame:
-    """Store rows ``(file_name, written_at, content)`` for a bills table, one per ``exp``.
+    """Store rows ``(file_name, written_at, content, exp)`` for a bills table, one per ``exp``.
 
     Null fields are written as JSON ``null`` and empty arrays as ``[]``, so a
     round trip keeps them apart.  ``first_seen`` records the bill's first card
-    when the bills carry it.
+    when the bills carry it.  ``exp`` repeats the docket id of a document
+    known to be readable, so lookups by docket id read one small column.
     """
     names = [f.name for f in RECORD_SCHEMA.fields]
     parts = [F.col(n) for n in names]
@@ -147,7 +148,9 @@ def bill_documents(bills: DataFrame, written_at: Column | None = None) -> DataFr
         )
     content = F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
     stamp = written_at if written_at is not None else F.current_timestamp()
-    return bills.select(store_file_name(F.col("exp")).alias("file_name"), stamp.alias("written_at"), content.alias("content"))
+    return bills.select(
+        store_file_name(F.col("exp")).alias("file_name"), stamp.alias("written_at"), content.alias("content"), F.col("exp")
+    )
 
 
 def write_bill_store(bills: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -159,6 +162,29 @@ def write_bill_store(bills: DataFrame, path: str, mode: str = "errorifexists") -
     bill_documents(bills).write.mode(mode).parquet(path)
 
 
+INDEXED_STORE_SCHEMA = T.StructType(STORE_FILES_SCHEMA.fields + [T.StructField("exp", T.StringType())])
+
+
+def stored_exps(spark: SparkSession, path: str) -> DataFrame:
+    """Docket ids of the readable records of the store at ``path``, one column.
+
+    Rows written here carry ``exp`` and are read from that column alone; rows
+    without it (a store captured elsewhere) are validated by parsing their
+    JSON.  Parquet statistics skip the second read when every row has ``exp``.
+    """
+    rows = spark.read.schema(INDEXED_STORE_SCHEMA).parquet(path)
+    indexed = rows.filter(F.col("exp").isNotNull()).select("exp")
+    records, _ = read_records(rows.filter(F.col("exp").isNull()).drop("exp"))
+    return indexed.unionByName(records.select("exp"))
+
+
+def import_store(store_files: DataFrame, path: str, quarantine_path: str) -> None:
+    """Copy a store into ``path`` with each readable document's ``exp``; unreadable ones to quarantine."""
+    checked = validate_documents(store_files)
+    checked.filter("readable").select("file_name", "written_at", "content", "exp").write.mode("errorifexists").parquet(path)
+    quarantine(checked.filter(~F.col("readable")).select("file_name", "written_at", "content", "reason"), quarantine_path)
+
+
 def quarantine(unreadable: DataFrame, path: str) -> None:
     """Keep unreadable store files, with the reason, in a table of their own."""
     unreadable.write.mode("errorifexists").parquet(path)

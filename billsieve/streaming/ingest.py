@@ -71,8 +71,8 @@ def start_ingest(
 
 def added_bills(spark: SparkSession, store_path: str, initial: DataFrame) -> DataFrame:
     """Readable store rows that were not in the ``initial`` snapshot."""
-    store = spark.read.schema(initial.schema).parquet(store_path)
-    new_rows = store.join(initial, ["file_name", "written_at", "content"], "left_anti")
+    store = spark.read.schema(SO.STORE_FILES_SCHEMA).parquet(store_path)
+    new_rows = store.join(initial.select("file_name", "written_at", "content"), ["file_name", "written_at", "content"], "left_anti")
     records, _ = SO.read_records(new_rows)
     return records
 

@@ -33,9 +33,8 @@ def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bills added to the store by streaming every captured page."""
     out = fresh_dir(spark, "ingest")
     store_path = os.path.join(out, "store")
-    initial = read_table(spark, tables_dir, "store_files")
-    initial.write.parquet(store_path)
-    initial = spark.read.parquet(store_path)
+    SO.import_store(read_table(spark, tables_dir, "store_files"), store_path, os.path.join(out, "quarantine"))
+    initial = spark.read.schema(SO.STORE_FILES_SCHEMA).parquet(store_path).checkpoint()
     _run(I.start_ingest(_pages(spark, tables_dir), store_path, os.path.join(out, "rejects"), os.path.join(out, "_checkpoint")))
     cols = ["exp", "bill_type", "title", "link", "summary", "metadata", "signers", "referrals", "proceedings"]
     records = I.added_bills(spark, store_path, initial)

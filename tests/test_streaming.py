@@ -94,3 +94,18 @@ def test_keyword_tags_match_upsert(spark, tables_dir, scratch):
     run(I.start_keyword_tags(I.read_page_stream(spark, glob), records, out, os.path.join(scratch, "c2")))
     again = {r.file_name: r.n_added for r in I.keyword_tags(records, spark.read.parquet(os.path.join(out, "added"))).collect()}
     assert again == {f: w.n_added for f, w in want.items()}
+
+
+def test_harvest_rerun_adds_nothing(spark, tables_dir, scratch):
+    from billsieve.sources.tables import read_result_pages
+
+    store = os.path.join(scratch, "store")
+    SO.import_store(read_table(spark, tables_dir, "store_files"), store, os.path.join(scratch, "quarantine"))
+    first = jobs.harvest_all(spark, tables_dir, store_path=store).count()
+    assert first > 0
+    assert jobs.harvest_all(spark, tables_dir, store_path=store).count() == 0
+    exps = SO.stored_exps(spark, store)
+    assert exps.count() == exps.distinct().count()
+    plan = SO.stored_exps(spark, store)._jdf.queryExecution().executedPlan().toString()
+    assert "exp:string" in plan
+    assert read_result_pages(spark, tables_dir).count() > 0
