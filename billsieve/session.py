@@ -39,6 +39,19 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
+def sync_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the session's ``spark.checkpoint.dir`` when only the setting is given.
+
+    The setting can be made on a running session, after the context read its
+    configuration; the folder is the session's own, never one chosen here.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if path:
+            sc.setCheckpointDir(path)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the working folder, for one run's outputs."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex}")

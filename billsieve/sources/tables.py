@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from billsieve.session import sync_checkpoint_dir
+
 RESULT_PAGES_SCHEMA = T.StructType(
     [
         T.StructField("capture_id", T.LongType()),
@@ -67,6 +69,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the input tables with its explicit schema."""
+    sync_checkpoint_dir(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
