@@ -23,7 +23,8 @@ def multi_keyword_bills(tags: DataFrame) -> DataFrame:
 
 
 def _count_names(bills: DataFrame, list_col: str, header: str, out: str) -> DataFrame:
-    names = bills.select("exp", F.explode(list_col).alias("_row")).select(
+    # Exploding an expression, not a bare column: no non-empty filter is inferred and pushed down.
+    names = bills.select("exp", F.explode(F.coalesce(F.col(list_col), F.array())).alias("_row")).select(
         "exp", F.try_element_at(F.col("_row"), F.lit(header)).alias(out)
     )
     names = names.filter(F.col(out).isNotNull() & (F.col(out) != "")).distinct()
@@ -122,4 +123,21 @@ __all__ = [
     "group_by_year",
     "multi_keyword_bills",
     "new_bills_per_crawl",
+    "proceeding_outcomes",
 ]
+
+
+def proceeding_outcomes(latest: DataFrame, labels: Labels = LABELS) -> DataFrame:
+    """``(year, result, n_proceedings, n_bills)`` over the proceedings of each bill's latest card.
+
+    ``latest`` is ``(exp, proceedings)``.  The year is that of the proceeding's
+    date read as ``dd/MM/yyyy`` (``NULL`` when unreadable); the result is the
+    proceeding's result text, ``NULL`` a group of its own.
+    """
+    rows = latest.select("exp", F.explode(F.coalesce(F.col("proceedings"), F.array())).alias("p"))
+    date = F.regexp_replace(F.try_element_at(F.col("p"), F.lit(labels.proceeding_date)), r"^\s+|\s+$", "")
+    year = F.when(date.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.year(F.try_to_date(date, "dd/MM/yyyy")))
+    result = F.try_element_at(F.col("p"), F.lit(labels.proceeding_result))
+    return rows.groupBy(year.cast("int").alias("year"), result.alias("result")).agg(
+        F.count(F.lit(1)).alias("n_proceedings"), F.countDistinct("exp").alias("n_bills")
+    )

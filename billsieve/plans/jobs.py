@@ -200,6 +200,12 @@ def changed_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.changed_bills(cards)
 
 
+def proceeding_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proceedings by year and result, from the latest card of each bill."""
+    last = B.last_cards(keyed_of(spark, tables_dir))
+    return A.proceeding_outcomes(last.select("exp", X.proceedings(F.col("card_html")).alias("proceedings")))
+
+
 def new_bills_per_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
     captures = capture_summaries(pages_of(spark, tables_dir), with_exps=True)
     return A.new_bills_per_crawl(AU.found_exps(captures, "crawl_id"), read_table(spark, tables_dir, "crawls"))

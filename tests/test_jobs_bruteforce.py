@@ -339,3 +339,23 @@ def test_stale_store_records(spark, world):
         if len(last["proceedings"]) > len(r["proceedings"]):
             want.add((r["file_name"], r["exp"], len(r["proceedings"]), len(last["proceedings"]), last["capture_id"]))
     assert rows_of(jobs.stale_store_records(spark, world.dir)) == want
+
+
+def test_proceeding_outcomes(spark, world):
+    import re as _re
+
+    counts, bills_of = defaultdict(int), defaultdict(set)
+    for e, b in world.all_bills.items():
+        for p in b["all_cards"][-1]["proceedings"]:
+            d = (p.get("Fecha") or "").strip()
+            year = None
+            if _re.fullmatch(r"\d{2}/\d{2}/\d{4}", d):
+                try:
+                    year = dt.datetime.strptime(d, "%d/%m/%Y").year
+                except ValueError:
+                    year = None
+            key = (year, p.get("Resultado"))
+            counts[key] += 1
+            bills_of[key].add(e)
+    want = {(*k, n, len(bills_of[k])) for k, n in counts.items()}
+    assert rows_of(jobs.proceeding_outcomes(spark, world.dir)) == want
