@@ -104,7 +104,7 @@ def write_error_log(log: DataFrame, path: str) -> None:
 
 def found_exps(captures: DataFrame, *keys: str) -> DataFrame:
     """Distinct docket ids per group of captures, from ``capture_summaries(with_exps=True)``."""
-    return captures.select(*keys, F.explode(F.col("exps")).alias("exp"))
+    return captures.select(*keys, F.explode(F.coalesce(F.col("exps"), F.array().cast("array<string>"))).alias("exp"))
 
 
 def crawl_audit(captures: DataFrame, keyed: DataFrame) -> DataFrame:
