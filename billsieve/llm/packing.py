@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 from math import isqrt
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +20,8 @@ from billsieve.llm.common import read_table, stored, text_groups
 
 ID_BYTES = 4
 END_ID = 1
+#: How the tokenizer's vocabulary marks the last token of a word.
+WORD_END = "</w>"
 #: Words whose ids a worker process remembers; it starts afresh beyond that.
 MEMO_WORDS = 1_000_000
 
@@ -34,6 +40,9 @@ class WordTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        names = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(names.values()) + 1, bool)
+        self.last[[i for name, i in names.items() if name.endswith(WORD_END)]] = True
         self.memo: dict[str, bytes] = {"": b""}
 
     @classmethod
@@ -43,38 +52,44 @@ class WordTokenizer:
             cls._made[path] = cls(path)
         return cls._made[path]
 
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word.  Words of letters alone are tokenized as one text, which their last tokens divide again."""
+        if words and all(map(str.isalpha, words)):
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+            ends = ID_BYTES * (np.flatnonzero(self.last[ids]) + 1)
+            if len(ends) == len(words):
+                data = ids.tobytes()
+                return [data[a:b] for a, b in pairwise([0, *ends.tolist()])]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
     def _learn(self, words: set[str]) -> None:
-        if len(self.memo) + len(words) > MEMO_WORDS:
-            self.memo = {"": b""}
-        memo, parts = self.memo, {}
-        for w in words:
-            core, tail = (w[:-1], w[-1]) if w[-1] in ".," and w[:-1].isalpha() else (w, "")
-            parts[w] = core.lower() if core.isascii() and core.isalpha() else core, tail
-        new = [w for w in {x for pair in parts.values() for x in pair} if w not in memo]
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            memo[w] = b"".join(i.to_bytes(ID_BYTES, "little") for i in e.ids)
-        for w, (core, tail) in parts.items():
-            memo[w] = memo[core] + memo[tail]
+        memo = self.memo
+        ended = [w for w in words if w[-1] in ".," and w[:-1].isalpha()]
+        cores = {w[:-1] for w in ended} | words.difference(ended) | {".", ","}
+        new = cores.difference(memo)
+        for group in ([w for w in new if w.isalpha()], [w for w in new if not w.isalpha()]):
+            memo.update(zip(group, self._ids(group), strict=True))
+        memo.update([(w, memo[w[:-1]] + memo[w[-1]]) for w in ended])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for null and empty ones."""
+        if len(self.memo) > MEMO_WORDS:
+            self.memo = {"": b""}
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         words = set().union(*split)
-        if new := {w for w in words if w not in self.memo}:
-            self._learn(new)
-            if new := {w for w in words if w not in self.memo}:  # the memo started afresh
-                self._learn(new)
+        self._learn(words.difference(self.memo))
         return [b"".join(map(self.memo.__getitem__, words)) for words in split]
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) -> DataFrame:
-    """``(doc_id, piece, start, length, ids)``: every document's ids and an end id, cut only where longer than ``capacity``.
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, with_ids: bool = True) -> DataFrame:
+    """``(doc_id, piece, start, length, ids_crc32, ids)``: every document's ids and an end id, cut only where longer than ``capacity``.
 
-    ``ids`` holds little-endian 32-bit integers.  Null and empty texts give one piece with just the end id.
+    ``ids`` holds little-endian 32-bit integers and ``ids_crc32`` their CRC-32;
+    without ``with_ids``, the ids themselves stay in the task.  Null and empty
+    texts give one piece with just the end id.
     """
-    schema = pa.schema(
-        [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
-    )
+    fields = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
+    schema = pa.schema(fields + [("ids", pa.binary())] * with_ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer.of(tokenizer_path)
@@ -85,11 +100,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) ->
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), capacity * ID_BYTES)):
                     own = ids[at : at + capacity * ID_BYTES]
-                    rows.append((doc, piece, at // ID_BYTES, len(own) // ID_BYTES, own))
+                    rows.append((doc, piece, at // ID_BYTES, len(own) // ID_BYTES, crc32(own), own)[: len(schema)])
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids binary"
+        run, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     )
 
 
@@ -179,9 +194,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
 def packed_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) -> DataFrame:
     """Every piece of every document with its place and the CRC-32 of its ids (``ids_crc32``)."""
-    pieces = token_pieces(docs, tokenizer_path, capacity)
-    narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(stored(narrow, "pieces"), capacity)
+    return pack(stored(token_pieces(docs, tokenizer_path, capacity, with_ids=False), "pieces"), capacity)
 
 
 def packed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
