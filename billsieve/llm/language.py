@@ -10,7 +10,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +19,7 @@ UNKNOWN = "und"
 #: Bounds of the fitting sample: documents, and characters of the longest one used.
 SAMPLE_DOCS = 2_000
 SAMPLE_CHARS = 20_000
-#: Words per training sequence, and of one language within it before the next begins.
-SEQUENCE_WORDS = 48
+#: Words that a training sequence takes from one document before it goes on with another.
 SPAN_WORDS = 16
 #: Words known by name in each language's lexicon.
 LEXICON_WORDS = 2_000
@@ -34,11 +32,37 @@ BLOCK = 256
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def word_slots(word: str) -> list[int]:
-    """Feature slots of a lower-case word: beginnings and endings of one to three letters, and its trigrams."""
-    edged = f"<{word}>"
-    features = {edged[:n] for n in (2, 3, 4)} | {edged[-n:] for n in (2, 3, 4)} | {edged[i : i + 3] for i in range(len(edged) - 2)}
-    return [xxhash.xxh32_intdigest(f) % SLOTS for f in features]
+def letters(token: str) -> str:
+    """The letters of a white-space separated token, in lower case; at most 64."""
+    return "".join(LETTERS.findall(token.lower()))[:64]
+
+
+def word_slots(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Feature slots of words and the word that each belongs to: trigrams, and beginnings and endings of one to three letters.
+
+    ``<`` and ``>`` mark a word's edges, so its outer trigrams are its two-letter beginning and ending.
+    """
+    codes = np.frombuffer("".join(f"<{w}>" for w in words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    sizes = np.array([len(w) + 2 for w in words], np.int64)
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    owner = np.repeat(np.arange(len(words)), sizes)
+    inner = np.flatnonzero(np.arange(len(codes)) + 3 <= ends[owner])
+    long = sizes >= 4
+    found = [(inner, 3, owner[inner]), (starts, 2, np.arange(len(words))), (ends - 2, 2, np.arange(len(words)))]
+    found += [(starts[long], 4, np.flatnonzero(long)), (ends[long] - 4, 4, np.flatnonzero(long))]
+    slots = []
+    for at, n, _ in found:
+        key = np.full(len(at), n, np.uint64)
+        for i in range(n):
+            key = (key ^ codes[at + i]) * np.uint64(0x100000001B3)
+        slots.append(((key ^ (key >> np.uint64(29))) % np.uint64(SLOTS)).astype(np.int64))
+    return np.concatenate(slots), np.concatenate([word for *_, word in found])
+
+
+def summed(at: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """``n`` rows, each the sum of the ``rows`` whose place in ``at`` is its own."""
+    return np.stack([np.bincount(at, rows[:, j], n) for j in range(rows.shape[1])], axis=1)
 
 
 @dataclass(frozen=True)
@@ -51,13 +75,14 @@ class Field:
     start: np.ndarray
     moves: np.ndarray
 
-    def word_scores(self, token: str) -> np.ndarray | None:
-        """Scores of a white-space separated token for each language; ``None`` if it has no letter."""
-        word = "".join(LETTERS.findall(token.lower()))
-        if not word:
-            return None
-        score = self.slots[word_slots(word[:64])].sum(axis=0)
-        return score + self.lexicon[word] if word in self.lexicon else score
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Scores of lower-case words for each language."""
+        slots, owner = word_slots(words)
+        scores = summed(owner, self.slots[slots], len(words))
+        for i, word in enumerate(words):
+            if word in self.lexicon:
+                scores[i] += self.lexicon[word]
+        return scores
 
 
 def chances(scores: np.ndarray, first: np.ndarray, start: np.ndarray, moves: np.ndarray) -> np.ndarray:
@@ -114,7 +139,7 @@ def training_chains(rows: list[tuple[str, str]]) -> tuple[list[list[str]], list[
     """
     spans = defaultdict(list)
     for text, lang in rows:
-        words = [w for t in text.split() if (w := "".join(LETTERS.findall(t.lower())))]
+        words = [w for t in text.split() if (w := letters(t))]
         spans[lang] += [words[i : i + SPAN_WORDS] for i in range(0, min(len(words), 20 * SPAN_WORDS), SPAN_WORDS)]
     langs = sorted(spans)
     most = max(map(len, spans.values()), default=0)
@@ -143,9 +168,7 @@ def fit(rows: list[tuple[str, str]], steps: int = 40) -> Field:
             counts[x][w] += 1
     named = sorted({w for x in langs for w, n in counts[x].most_common(LEXICON_WORDS) if n > 2})
     vocabulary = {w: i for i, w in enumerate(sorted({w for chain in chains for w in chain}))}
-    slots = [word_slots(w[:64]) for w in vocabulary]
-    slot_word = np.repeat(np.arange(len(slots)), [len(x) for x in slots])
-    slot = np.fromiter((s for x in slots for s in x), np.int64, len(slot_word))
+    slot, slot_word = word_slots(list(vocabulary))
     entry = np.array([vocabulary[w] for w in named], np.int64)
 
     words = np.array([vocabulary[w] for chain in chains for w in chain])
@@ -161,18 +184,17 @@ def fit(rows: list[tuple[str, str]], steps: int = 40) -> Field:
     values, first_m, second_m = ([np.zeros(s) for s in shapes] for _ in range(3))
     named_rows = np.zeros((len(vocabulary), 1))
     named_rows[entry] = 1
-    add = lambda at, rows, n: np.stack([np.bincount(at, rows[:, j], n) for j in range(k)], axis=1)
     for step in range(1, steps + 1):
         by_slot, by_name, start, moves = values
-        word_score = add(slot_word, by_slot[slot], len(vocabulary)) + by_name
+        word_score = summed(slot_word, by_slot[slot], len(vocabulary)) + by_name
         scores = word_score[words]
         now = chances(scores, first, start, moves)
         # The chance of a pair of neighbours, from their own chances and the transition scores.
         pair = now[inner - 1][:, :, None] * now[inner][:, None, :] * np.exp(moves)
         pair = (pair / pair.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-        error = add(words, gold - now, len(vocabulary))
+        error = summed(words, gold - now, len(vocabulary))
         slopes = [
-            add(slot, error[slot_word], SLOTS) / len(words) - 1e-6 * by_slot,
+            summed(slot, error[slot_word], SLOTS) / len(words) - 1e-6 * by_slot,
             error * named_rows / len(words) - 1e-6 * by_name,
             (gold[first] - now[first]).sum(axis=0) / len(words),
             (real_moves - pair) / len(words),
@@ -194,25 +216,26 @@ class Labeller:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.scores = np.zeros((1 << 12, len(self.field.langs)), np.float32)
-        self.lettered = np.zeros(1 << 12, bool)
+        self.scores = np.zeros((0, len(self.field.langs)), np.float32)
+        self.lettered = np.zeros(0, bool)
 
     def _learn(self, tokens: set[str]) -> None:
-        for token in tokens:
-            at = len(self.known)
-            if at == len(self.scores):
-                self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-                self.lettered = np.concatenate([self.lettered, np.zeros_like(self.lettered)])
-            if (score := self.field.word_scores(token)) is not None:
-                self.scores[at], self.lettered[at] = score, True
-            self.known[token] = at
+        new = list(tokens)
+        words = list(map(letters, new))
+        lettered = np.array(list(map(bool, words)), bool)
+        scores = np.zeros((len(new), len(self.field.langs)), np.float32)
+        if lettered.any():
+            scores[lettered] = self.field.word_scores([w for w in words if w])
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+        self.scores = np.concatenate([self.scores, scores])
+        self.lettered = np.concatenate([self.lettered, lettered])
 
     def languages(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The language with the largest share of each text's words, and that share; ``und`` and 0 without letters."""
         if len(self.known) > MEMO_WORDS:
             self.forget()
         split = [(t or "").split() for t in texts]
-        self._learn({w for w in set().union(*split) if w not in self.known})
+        self._learn(set().union(*split).difference(self.known))
         out = [(UNKNOWN, 0.0)] * len(texts)
         ids = [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in split]
         ids = [x[self.lettered[x]] for x in ids]

@@ -23,7 +23,7 @@ END_ID = 1
 #: How the tokenizer's vocabulary marks the last token of a word.
 WORD_END = "</w>"
 #: Words whose ids a worker process remembers; it starts afresh beyond that.
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 700_000
 
 
 class WordTokenizer:

@@ -6,7 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,22 +30,25 @@ PRIOR_VOTES = 10
 CORRELATED = 0.3
 #: Lengths of word beginnings used as features; whole families of words share one.
 BEGINNINGS = (3, 4, 5, 6, 7)
-#: Features of the linear classifier.
+#: Features of the linear classifier: at most so many, each seen in so many sample texts, whose
+#: share of toxic texts is so many standard deviations from the usual.
 FEATURES = 2_000
-MEMO_WORDS = 1_000_000
+FEATURE_TEXTS = 5
+FEATURE_LIFT = 4.0
+MEMO_WORDS = 500_000
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-@lru_cache(1 << 17)
 def word_features(token: str) -> frozenset[str]:
     """Of each run of letters in a white-space separated token: the word and its beginnings."""
     return frozenset(f for w in LETTERS.findall(token.lower()) for f in (w, *(f"{w[:n]}*" for n in BEGINNINGS if len(w) >= n)))
 
 
-def text_features(text: str) -> Counter[str]:
-    """How many distinct tokens of a text have each feature."""
-    return Counter(f for token in set(text.split()) for f in word_features(token))
+def text_features(texts: Iterable[str]) -> list[Counter[str]]:
+    """How many distinct tokens of each text have each feature."""
+    features = cache(word_features)
+    return [Counter(f for token in set(text.split()) for f in features(token)) for text in texts]
 
 
 @dataclass(frozen=True)
@@ -113,7 +116,9 @@ def fit_linear(texts: list[Counter[str]], target: np.ndarray, steps: int = 200)
         for f in features if y > 0.5 else ():
             mass[f] += y
     base = target.mean()
-    lift = {f: abs(mass[f] - base * n) / np.sqrt(n) for f, n in seen.items() if n >= VOTER_TEXTS}
+    spread = np.sqrt(base * (1 - base)) + 1e-9
+    lift = {f: abs(mass[f] - base * n) / np.sqrt(n) / spread for f, n in seen.items() if n >= FEATURE_TEXTS}
+    lift = {f: x for f, x in lift.items() if x >= FEATURE_LIFT}
     chosen = {f: i for i, f in enumerate(sorted(lift, key=lambda f: (-lift[f], f))[:FEATURES])}
     own = [[(chosen[f], n) for f, n in features.items() if f in chosen] for features in texts]
     if not any(own):
@@ -140,7 +145,7 @@ def fit(rows: Iterable[tuple[str, int]]) -> Classifier:
     labelled = dict(rows)
     if not labelled:
         return Classifier({}, 0.0)
-    texts, toxic = [text_features(t) for t in labelled], np.array(list(labelled.values()), float)
+    texts, toxic = text_features(labelled), np.array(list(labelled.values()), float)
     voters = choose_voters(texts, toxic)
     if not voters:
         return fit_linear(texts, toxic)
@@ -173,7 +178,7 @@ def toxicity_scores(docs: DataFrame, model: Classifier) -> DataFrame:
             logits = []
             for text in part.column("text").to_pylist():
                 tokens = set((text or "").split())
-                for token in [t for t in tokens if t not in memo]:
+                for token in tokens.difference(memo):
                     memo[token] = model.token_weight(token)
                 logits.append(model.bias + sum(sorted(map(memo.__getitem__, tokens))))
             score = 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
