@@ -17,7 +17,7 @@ from billsieve.llm import language, line_chunks, packing, simhash, toxicity
 from billsieve.llm.common import read_table, stored
 
 #: Least share of a document's words that its language must have.
-LEAST_LANGUAGE_SHARE = 0.5
+LEAST_LANGUAGE_SHARE = 0.4
 
 
 def _kept(docs: DataFrame, wanted: DataFrame) -> DataFrame:
