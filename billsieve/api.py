@@ -83,9 +83,9 @@ def archive_by_year(bills: DataFrame, path: str) -> None:
     _archive.write_archive(bills, path)
 
 
-def write_error_log(failures: DataFrame, path: str) -> None:
+def write_error_log(failures: DataFrame, path: str, crawls: DataFrame) -> None:
     """``failures`` is ``error_log`` output; one text log per crawl, replacing that crawl's log."""
-    _audit.write_error_log(failures, path)
+    _audit.write_error_log(failures, path, crawls)
 
 
 def export_report(report: DataFrame, path: str, fmt: str = "csv") -> None:

@@ -14,7 +14,6 @@ class Markup:
     """Where things are on a result page: class tokens, ids and texts."""
 
     card_class: str = "detalle-proyecto"
-    card_tag: str = "div"
     paginator_class: str = "detalle-paginador"
     error_container_id: str = "principal-interno"
     error_text: str = "Error del servidor 500"
@@ -22,6 +21,7 @@ class Markup:
     title_class: str = "dp-texto"
     signers_class: str = "dp-firmantes"
     referrals_class: str = "dp-giros-diputados"
+    senate_referrals_class: str = "dp-giros-senado"
     proceedings_class: str = "dp-tramites"
     link_classes: tuple[str, ...] = ("btn", "btn-info")
     summary_id: str = r"sumario\d+"

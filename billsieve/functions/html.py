@@ -3,8 +3,7 @@
 The result pages are regular enough to read with patterns, as long as the
 patterns tolerate tag case, single or double quotes, extra class tokens in any
 order and attribute order.  Elements are matched by *class token*, never by
-the whole class string.  Nesting is only tracked where it matters: a card is
-cut at its matching closing tag by counting opening and closing tags.
+the whole class string, and cut at their matching closing tag.
 """
 
 from __future__ import annotations
@@ -39,14 +38,30 @@ def start_tag_with(*lookaheads: str, tag: str = r"[A-Za-z][A-Za-z0-9]*") -> str:
 
 
 def first_element_inner(col: Column, *lookaheads: str, tag: str = r"[A-Za-z][A-Za-z0-9]*") -> Column:
-    """Inner HTML of the first element matching, up to the first closing tag of its name.
+    """Inner HTML of the first matching element, up to its matching closing tag; ``NULL`` when absent.
 
-    Good for leaf-like elements (titles, summaries, metadata blocks, tables)
-    that do not nest an element of their own name.  ``NULL`` when absent.
+    Most elements hold none of their own name, so the first closing tag of the
+    name is theirs; only where one is nested are opening and closing tags counted.
     """
-    pattern = start_tag_with(*lookaheads, tag=tag) + r"(.*?)</\1\s*>"
-    element = F.regexp_substr(col, F.lit(r"(?is)" + pattern))
-    return F.regexp_extract(element, r"(?is)^" + pattern, 2)
+    start = start_tag_with(*lookaheads, tag=tag)
+    pattern = start + r"(.*?)</\1\s*>"
+
+    def build(element: Column) -> Column:
+        nested = element.rlike(r"(?is)^<([A-Za-z][A-Za-z0-9]*)\b[^>]*>.*<\1[\s>/]")
+        rest = F.regexp_substr(col, F.lit(r"(?is)" + start + r".*$"))
+        return F.when(nested, balanced_inner(rest)).otherwise(F.regexp_extract(element, r"(?is)^" + pattern, 2))
+
+    return let(F.regexp_substr(col, F.lit(r"(?is)" + pattern)), build)
+
+
+def balanced_inner(rest: Column) -> Column:
+    """Inner HTML of the element that ``rest`` starts with; all of ``rest`` if it is never closed."""
+
+    def build(text: Column) -> Column:
+        outer = let(tag_boundaries(text), lambda pieces: element_html(text, pieces, matching_close(pieces)))
+        return F.regexp_replace(outer, r"(?s)^<[^>]*>|</[A-Za-z][A-Za-z0-9]*\s*>$", "")
+
+    return let(rest, build)
 
 
 def first_element_text(col: Column, *lookaheads: str, tag: str = r"[A-Za-z][A-Za-z0-9]*") -> Column:
@@ -77,19 +92,19 @@ def strip_non_markup(col: Column) -> Column:
     return F.regexp_replace(col, NON_MARKUP, "")
 
 
-def split_before(col: Column, token: str, tag: str = "div") -> Column:
-    """Split text just before every ``tag`` start tag with class ``token``.
+def split_before(col: Column, token: str) -> Column:
+    """Split text just before every start tag, of any name, with class ``token``.
 
     Element 0 is the text before the first such element; each later chunk
     starts with one element and runs up to the next.
     """
-    opener = r"(?i)(?=" + start_tag_with(class_token(token), tag=tag) + r")"
-    return F.split(col, opener, -1)
+    return F.split(col, r"(?i)(?=" + start_tag_with(class_token(token)) + r")", -1)
 
 
-def tag_boundaries(chunk: Column, tag: str = "div") -> Column:
-    """Split a chunk before every opening or closing ``tag``."""
-    return F.split(chunk, r"(?i)(?=</?" + tag + r"[\s>/])", -1)
+def tag_boundaries(chunk: Column) -> Column:
+    """Split a chunk before every opening or closing tag of the name that it starts with."""
+    name = F.regexp_extract(chunk, r"^<([A-Za-z][A-Za-z0-9]*)", 1)
+    return F.split(chunk, F.concat(F.lit(r"(?i)(?=</?"), name, F.lit(r"[\s>/])")), -1)
 
 
 def matching_close(pieces: Column) -> Column:

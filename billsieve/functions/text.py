@@ -9,8 +9,7 @@ entity reference, which decodes every entity exactly once (``&amp;lt;`` reads
 
 from __future__ import annotations
 
-from functools import lru_cache
-from html.entities import name2codepoint
+from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,37 +23,43 @@ FOLD_TO = "aeiouu"
 TAG_PATTERN = r"<[A-Za-z/!?][^>]*>"
 
 # One entity reference at the start of a chunk that followed an ``&``.
-_ENTITY_HEAD = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,31});"
+_ENTITY_HEAD = r"^(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]{1,31});"
 
-
-@lru_cache(maxsize=1)
-def _named_entities() -> tuple[tuple[str, str], ...]:
-    """Named character references of HTML 4 (from the standard library) plus ``apos``."""
-    table = {name: chr(cp) for name, cp in name2codepoint.items()}
-    table["apos"] = "'"
-    return tuple(sorted(table.items()))
+# Numeric references 128 to 159 mean the characters of Windows-1252, as in old pages.
+_LOW = [c for c in range(128, 160) if c not in (0x81, 0x8D, 0x8F, 0x90, 0x9D)]
+CONTROL_CODES = "".join(map(chr, _LOW))
+WINDOWS_CHARACTERS = bytes(_LOW).decode("cp1252")
 
 
 _ENTITY_MAP: dict[int, Column] = {}
 
 
-def _named_entity_map() -> Column:
-    """The entity table as one map literal, built once per Spark context and reused."""
+def _named_entity(ref: Column) -> Column:
+    """The character of a named reference, ``NULL`` for unknown names.
+
+    Known are all names of HTML 4, and those that HTML 5 adds for punctuation
+    and Latin letters; its two thousand others, mostly mathematical signs, would
+    weigh on every expression that cleans text.
+    """
     from pyspark import SparkContext
 
-    sc = SparkContext._active_spark_context
-    key = id(sc)
+    key = id(SparkContext._active_spark_context)
     if key not in _ENTITY_MAP:
-        names = [n for n, _ in _named_entities()]
-        chars = [c for _, c in _named_entities()]
+        names = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
+        known = {name: text for name, text in names.items() if name in name2codepoint or text < "\u0180"}
         _ENTITY_MAP.clear()
-        _ENTITY_MAP[key] = F.map_from_arrays(F.lit(names), F.lit(chars))
-    return _ENTITY_MAP[key]
+        _ENTITY_MAP[key] = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
+    return F.try_element_at(_ENTITY_MAP[key], ref)
 
 
-def _codepoint_to_string(hex_digits: Column) -> Column:
-    """Character for a code point given as upper-case hex digits (UTF-32 decode)."""
-    return F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
+def _numeric_entity(ref: Column) -> Column:
+    """The character of a numeric reference; U+FFFD for zero, surrogates and numbers that are no code point."""
+    digits = F.regexp_replace(ref, "^#[xX]?0*", "")
+    code = F.when(F.length(digits).between(1, 7), F.when(ref.rlike("^#[xX]"), F.conv(digits, 16, 10)).otherwise(digits).cast("bigint"))
+    good = ((code > 0) & (code < 0xD800)) | ((code > 0xDFFF) & (code <= 0x10FFFF))
+    hex_digits = F.when(good, F.hex(code)).otherwise("FFFD")
+    character = F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
+    return F.translate(character, CONTROL_CODES, WINDOWS_CHARACTERS)
 
 
 def decode_entities(col: Column | str) -> Column:
@@ -63,13 +68,7 @@ def decode_entities(col: Column | str) -> Column:
     parts = F.split(c, "&", -1)
 
     def decoded(chunk: Column, ref: Column) -> Column:
-        is_hex = ref.rlike("^#[xX]")
-        hex_digits = F.when(is_hex, F.upper(F.substring(ref, 3, 16))).otherwise(
-            F.hex(F.substring(ref, 2, 16).cast("bigint"))
-        )
-        char = F.when(ref.startswith("#"), _codepoint_to_string(hex_digits)).otherwise(
-            F.try_element_at(_named_entity_map(), ref)
-        )
+        char = F.when(ref.startswith("#"), _numeric_entity(ref)).otherwise(_named_entity(ref))
         rest = F.substring(chunk, F.length(ref) + 2, 1 << 30)
         return F.coalesce(F.when(ref != "", F.concat(char, rest)), F.concat(F.lit("&"), chunk))
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billsieve.config import LABELS, Labels
+from billsieve.config import LABELS, MARKUP, Labels, Markup
 from billsieve.operators.bills import ORDER_FIELDS, order_key
+from billsieve.operators.extract import child_table
 
 
 def multi_keyword_bills(tags: DataFrame) -> DataFrame:
@@ -48,10 +49,12 @@ def bill_counts_by_year(bills: DataFrame, labels: Labels = LABELS) -> DataFrame:
 
 
 def group_by_year(bills: DataFrame) -> DataFrame:
-    """``(docket_year, n_bills, exps)``: the manifest of a yearly archive, ids sorted by code point."""
-    ids = bills.select("docket_year", "exp").distinct()
-    return ids.groupBy("docket_year").agg(
-        F.count(F.lit(1)).alias("n_bills"), F.array_sort(F.collect_list("exp")).alias("exps")
+    """``(docket_year, n_bills, exps)``: the manifest of a yearly archive.
+
+    ``n_bills`` counts records; ``exps`` lists each docket id once, by code point.
+    """
+    return bills.groupBy("docket_year").agg(
+        F.count(F.lit(1)).alias("n_bills"), F.array_sort(F.collect_set("exp")).alias("exps")
     )
 
 
@@ -97,16 +100,16 @@ def changed_bills(cards: DataFrame) -> DataFrame:
     return per_bill.filter(F.col("n_versions") > 1)
 
 
-def approx_bills_per_keyword(pages: DataFrame, keyed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(keyword, n_bills_approx)``: HyperLogLog++ estimate of the distinct bills per keyword.
+def approx_bills_per_keyword(pages: DataFrame, keyed: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """``(keyword, n_bills_approx)``: theta-sketch estimate of the distinct bills per keyword.
 
-    With a relative standard deviation of 1%, an error of 5% is five standard
-    deviations away; small counts are exact.  Keywords with no keyed good
+    A sketch keeps up to ``2**lg_entries`` hashes: counts below that are exact,
+    larger ones have a standard error under 1%.  Keywords with no keyed good
     card give 0.
     """
     keywords = pages.select("keyword").filter(F.col("keyword") != "").distinct()
     est = keyed.filter(F.col("keyword") != "").groupBy("keyword").agg(
-        F.approx_count_distinct("exp", rsd).alias("_n")
+        F.theta_sketch_estimate(F.theta_sketch_agg("exp", lg_entries)).alias("_n")
     )
     return keywords.join(est, "keyword", "left").select(
         "keyword", F.coalesce(F.col("_n"), F.lit(0)).cast("double").alias("n_bills_approx")
@@ -141,3 +144,11 @@ def proceeding_outcomes(latest: DataFrame, labels: Labels = LABELS) -> DataFrame
     return rows.groupBy(year.cast("int").alias("year"), result.alias("result")).agg(
         F.count(F.lit(1)).alias("n_proceedings"), F.countDistinct("exp").alias("n_bills")
     )
+
+
+def senate_referrals(cards: DataFrame, markup: Markup = MARKUP, labels: Labels = LABELS) -> DataFrame:
+    """``(exp, row_no, committee)``: the named rows of each card's upper-chamber referral table."""
+    table = child_table(F.col("card_html"), markup.senate_referrals_class)
+    rows = cards.select("exp", F.posexplode(table).alias("row_no", "row"))
+    committee = F.try_element_at("row", F.lit(labels.committee))
+    return rows.select("exp", "row_no", committee.alias("committee")).filter(F.col("committee") != "")

@@ -86,13 +86,18 @@ def error_log(captures: DataFrame) -> DataFrame:
     )
 
 
-def write_error_log(log: DataFrame, path: str) -> None:
-    """Write one text log per crawl (folder ``crawl_id=<id>``), replacing only those crawls' logs.
+def write_error_log(log: DataFrame, path: str, crawls: DataFrame) -> None:
+    """Write one text log for each ``crawl_id`` of ``crawls``, replacing only those crawls' logs.
 
-    Each crawl's lines land in one task and one file, in line order.
+    Each crawl's lines land in one task and one file, in line order.  A crawl
+    without lines gets an empty log (one blank line), which replaces an old
+    one: dynamic overwrite cannot remove a partition.
     """
+    lines = log.select("crawl_id", "line_no", "line")
+    cleared = crawls.select("crawl_id").distinct().join(lines.select("crawl_id"), "crawl_id", "left_anti")
     (
-        log.repartition("crawl_id")
+        lines.unionByName(cleared, allowMissingColumns=True)
+        .repartition("crawl_id")
         .sortWithinPartitions("crawl_id", "line_no")
         .select("crawl_id", "line")
         .write.mode("overwrite")

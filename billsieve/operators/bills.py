@@ -144,11 +144,12 @@ def bills_from_pages(pages: DataFrame, markup: Markup = MARKUP) -> DataFrame:
     return assemble_bills(keyed_cards(pages, markup), markup)
 
 
-def last_cards(keyed: DataFrame) -> DataFrame:
-    """One row per docket id with its last card in first-seen order: ``exp, card_html, last_capture_id``.
+def latest(keyed: DataFrame, value: Column) -> DataFrame:
+    """``(exp, <value>, last_capture_id)`` of each docket id's last card in first-seen order.
 
-    The maximum is taken map-side first, so only one card per bill and
-    partition is shuffled, and only that card is parsed later.
+    ``value`` is read from every card in the task that parsed it, so no card's HTML is shuffled.
     """
-    last = keyed.groupBy("exp").agg(F.max(F.struct(*[F.col(c) for c in ORDER_FIELDS], F.col("card_html"))).alias("card"))
-    return last.select("exp", F.col("card.card_html").alias("card_html"), F.col("card.capture_id").alias("last_capture_id"))
+    read = keyed.select("exp", *ORDER_FIELDS, value)
+    name = read.columns[-1]
+    last = read.groupBy("exp").agg(F.max_by(F.struct(name, "capture_id"), order_key()).alias("last"))
+    return last.select("exp", F.col("last")[name].alias(name), F.col("last.capture_id").alias("last_capture_id"))

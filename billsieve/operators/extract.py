@@ -189,7 +189,12 @@ def key_cards(cards: DataFrame, markup: Markup = MARKUP) -> tuple[DataFrame, Dat
     ``keyed`` keeps every input column plus ``exp``; ``rejects`` keeps every
     input column plus ``id_text`` and ``reason = 'no_docket_id'``.
     """
-    with_text = cards.withColumn("id_text", docket_text(CARD, markup)).withColumn("exp", docket_id(F.col("id_text")))
+    return split_keyed(cards.withColumn("id_text", docket_text(CARD, markup)))
+
+
+def split_keyed(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``key_cards`` for rows that already carry ``id_text``."""
+    with_text = texts.withColumn("exp", docket_id(F.col("id_text")))
     keyed = with_text.filter(F.col("exp").isNotNull()).drop("id_text")
     rejects = with_text.filter(F.col("exp").isNull()).drop("exp").withColumn("reason", F.lit("no_docket_id"))
     return keyed, rejects

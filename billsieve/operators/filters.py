@@ -127,8 +127,13 @@ def filter_chamber(bills: DataFrame, chamber: str | None, labels: Labels = LABEL
 
 
 def filter_signer(bills: DataFrame, name: str | None, labels: Labels = LABELS) -> DataFrame:
-    """Bills with a signer whose folded name contains the folded text; adds ``n_matching``."""
-    needle = fold(F.lit(name if name is not None else ""))
+    """Bills with a signer whose folded name contains the folded text; adds ``n_matching``.
+
+    Without a name every bill stays, and all its signers count.
+    """
+    if name is None:
+        return bills.withColumn("n_matching", F.size(F.coalesce("signers", F.array())).cast("int"))
+    needle = fold(F.lit(name))
     hits = F.filter("signers", lambda s: F.coalesce(F.contains(fold(s[labels.signer_name]), needle), F.lit(False)))
     return bills.withColumn("n_matching", F.size(hits).cast("int")).filter(F.col("n_matching") > 0)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from billsieve.config import MARKUP, Markup
 from billsieve.functions.html import (
+    balanced_inner,
     class_token,
     element_html,
     first_element_inner,
@@ -66,10 +67,10 @@ def _page_expr(markup: Markup, which: str) -> Column:
     if which == "markup":
         return strip_non_markup(F.col("html"))
     if which == "split":
-        return split_before(F.col("_markup"), markup.card_class, tag=markup.card_tag)
+        return split_before(F.col("_markup"), markup.card_class)
     if which == "is_error":
-        main = r"(?is)<[A-Za-z][A-Za-z0-9]*\b" + id_matching(markup.error_container_id) + r"[^>]*>(.*)$"
-        in_main = F.regexp_extract(F.get(F.col("_split"), 0), main, 1)
+        main = r"(?is)<[A-Za-z][A-Za-z0-9]*\b" + id_matching(markup.error_container_id) + r"[^>]*>.*$"
+        in_main = balanced_inner(F.regexp_substr(F.get(F.col("_split"), 0), F.lit(main)))
         h4_texts = F.regexp_extract_all(in_main, F.lit(r"(?is)<h4\b[^>]*>(.*?)</h4\s*>"), 1)
         return F.coalesce(F.exists(h4_texts, lambda t: clean_text(t) == markup.error_text), F.lit(False))
     if which == "n_pages":
@@ -89,7 +90,7 @@ def card_list(chunks, markup: Markup = MARKUP):
 
     def cut(chunk, pos):
         return let(
-            tag_boundaries(chunk, markup.card_tag),
+            tag_boundaries(chunk),
             lambda pieces: F.struct(
                 pos.alias("card_pos"),
                 element_html(chunk, pieces, matching_close(pieces)).alias("card_html"),

@@ -89,12 +89,10 @@ def split_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(capture_id, card_pos, exp)`` for cards with a docket id; the others go to a reject table."""
-    cards = page_cards(pages_of(spark, tables_dir))
-    keyed, rejects = X.key_cards(cards)
-    rejects.select("capture_id", "card_pos", "id_text", "reason").dropDuplicates(X.CARD_KEYS).write.parquet(
-        fresh_dir(spark, "rejected_cards")
-    )
-    return keyed.select("capture_id", "card_pos", "exp").dropDuplicates(X.CARD_KEYS)
+    texts = _card_fields(spark, tables_dir, X.docket_text().alias("id_text")).checkpoint()
+    keyed, rejects = X.split_keyed(texts)
+    rejects.write.parquet(fresh_dir(spark, "rejected_cards"))
+    return keyed
 
 
 def unkeyed_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,15 +193,13 @@ def bill_counts_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def changed_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
-    keyed = keyed_of(spark, tables_dir).dropDuplicates(X.CARD_KEYS)
-    cards = keyed.select("exp", *B.ORDER_FIELDS, X.proceedings().alias("proceedings"))
+    cards = keyed_of(spark, tables_dir).select("exp", *B.ORDER_FIELDS, X.proceedings().alias("proceedings"))
     return A.changed_bills(cards)
 
 
 def proceeding_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proceedings by year and result, from the latest card of each bill."""
-    last = B.last_cards(keyed_of(spark, tables_dir))
-    return A.proceeding_outcomes(last.select("exp", X.proceedings(F.col("card_html")).alias("proceedings")))
+    return A.proceeding_outcomes(B.latest(keyed_of(spark, tables_dir), X.proceedings().alias("proceedings")))
 
 
 def new_bills_per_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,6 +212,11 @@ def approx_bills_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.approx_bills_per_keyword(captures, AU.found_exps(captures, "keyword"))
 
 
+def senate_referrals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upper-chamber committee referrals of each bill's first-seen card, with their row in its table."""
+    return A.senate_referrals(B.first_cards(keyed_of(spark, tables_dir)))
+
+
 # --- crawl audit ---------------------------------------------------------------------
 
 
@@ -233,15 +234,16 @@ def count_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_error_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the failed-page log (one text file per crawl) and return its lines."""
-    log = AU.error_log(captures_of(spark, tables_dir)).checkpoint()
-    AU.write_error_log(log, fresh_dir(spark, "error_log"))
+    captures = captures_of(spark, tables_dir).checkpoint()
+    log = AU.error_log(captures).checkpoint()
+    AU.write_error_log(log, fresh_dir(spark, "error_log"), captures)
     return log
 
 
 def crawl_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit every crawl's keyword searches, and write the failed-page log."""
     captures = capture_summaries(pages_of(spark, tables_dir), with_exps=True).checkpoint()
-    AU.write_error_log(AU.error_log(captures), fresh_dir(spark, "error_log"))
+    AU.write_error_log(AU.error_log(captures), fresh_dir(spark, "error_log"), captures)
     return AU.crawl_audit(captures, AU.found_exps(captures, "crawl_id", "keyword"))
 
 
@@ -252,7 +254,7 @@ def crawl_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     keywords = SE.explode_keywords(specs_of(spark, tables_dir))
-    return AU.page_frontier(read_table(spark, tables_dir, "crawls"), keywords, captures_of(spark, tables_dir))
+    return AU.page_frontier(read_table(spark, tables_dir, "crawls"), keywords, captures_of(spark, tables_dir).checkpoint())
 
 
 def redelivered_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,6 +303,12 @@ def search_result_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.search_result_diff(site, local)
 
 
+def keyword_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl and keyword, the share of the bills found that the saved search's own rules match."""
+    captures = capture_summaries(pages_of(spark, tables_dir), with_exps=True).checkpoint()
+    return S.keyword_hit_rates(captures, run_searches(spark, tables_dir))
+
+
 # --- filters (example parameters of the finder's form) -------------------------------
 
 
@@ -391,17 +399,16 @@ def reuse_stored_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored records with newly found keywords appended, written as a new store snapshot."""
-    records, _ = records_of(spark, tables_dir)
+    records, _ = SO.read_records(read_table(spark, tables_dir, "store_files"), with_content=True)
     updated = ST.upsert_keywords(records, B.collect_keywords(keyed_of(spark, tables_dir))).checkpoint()
-    SO.bill_documents(updated, F.col("written_at")).write.parquet(fresh_dir(spark, "bill_store"))
+    SO.retagged_documents(updated).write.parquet(fresh_dir(spark, "bill_store"))
     return updated.select("file_name", "exp", "keywords", "n_added", "title")
 
 
 def stale_store_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored records that are older than the pages: fewer proceedings than the bill's latest card."""
     records, _ = records_of(spark, tables_dir)
-    last = B.last_cards(keyed_of(spark, tables_dir))
-    latest = last.select("exp", "last_capture_id", F.size(X.proceedings(F.col("card_html"))).cast("int").alias("latest_n_proceedings"))
+    latest = B.latest(keyed_of(spark, tables_dir), F.size(X.proceedings()).cast("int").alias("latest_n_proceedings"))
     return ST.stale_records(records, latest)
 
 
@@ -414,13 +421,14 @@ def union_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next store snapshot: stored bills with merged keywords plus newly found bills."""
-    records, unreadable = records_of(spark, tables_dir)
+    records, unreadable = SO.read_records(read_table(spark, tables_dir, "store_files"), with_content=True)
     bills = bills_of(spark, tables_dir).checkpoint()
     merged = ST.merge_with_store(bills, records, keep_store_only=True).checkpoint()
     found = bills.select("exp")
     left_out = unreadable.join(found.select(F.concat(F.translate("exp", "/", "_"), F.lit(".json")).alias("file_name")), "file_name", "left_anti")
     SO.quarantine(left_out, fresh_dir(spark, "store_quarantine"))
-    SO.bill_documents(merged).write.parquet(fresh_dir(spark, "bill_store"))
+    kept = SO.retagged_documents(ST.upsert_keywords(records, bills.select("exp", "keywords")))
+    kept.unionByName(SO.bill_documents(ST.new_cards_only(bills, records))).write.parquet(fresh_dir(spark, "bill_store"))
     return merged.select(
         "exp",
         "source",

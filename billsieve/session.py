@@ -8,21 +8,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Session setting: into how many partitions captured pages are dealt before they are parsed.
+PARSE_PARTITIONS = "spark.billsieve.parsePartitions"
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` when its scan has fewer partitions than cores.
+    """Hash-partition ``df`` on ``keys`` where the session sets ``PARSE_PARTITIONS``; else leave it alone.
 
-    Parsing HTML is CPU-bound.  A large scan already has many more splits than
-    cores and is left alone (no shuffle); a scan of a few small files would
-    otherwise parse on a handful of cores.  Hashing on the capture key keeps
-    repeated deliveries of a capture together.
+    Parsing HTML is CPU-bound.  A large scan has many splits and needs no
+    shuffle, so the setting is unset by default; set it where a few small files
+    would parse on a handful of cores.
     """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores * 2, *keys)
+    n = None if df.isStreaming else df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(n), *keys) if n else df
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -57,12 +55,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def count_at_most(df: DataFrame, limit: int) -> int | None:
-    """Row count of ``df`` if it is at most ``limit``, else ``None`` (reads at most limit + 1 rows)."""
-    n = df.limit(limit + 1).count()
-    return n if n <= limit else None
-
-
 # Session settings the jobs are tuned for.  The page and card expressions are
 # wide; splitting generated code into small methods keeps every method under
 # the JVM's size limit for just-in-time compilation (larger methods would run

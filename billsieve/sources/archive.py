@@ -46,4 +46,4 @@ def read_archive(spark: SparkSession, path: str, years: list[int] | None = None)
 
 def write_manifest(manifest: DataFrame, path: str) -> None:
     """Write the archive manifest (one row per year) as a small JSON table."""
-    manifest.coalesce(1).write.mode("overwrite").json(path)
+    manifest.write.mode("overwrite").json(path)

@@ -68,7 +68,12 @@ def validate_documents(store_files: DataFrame) -> DataFrame:
     content that is not one JSON object, ``no_exp`` for an object without a
     non-empty string ``exp``; ``NULL`` when readable.
     """
-    doc = F.try_parse_json(F.col("content"))
+    # A repeated key is odd but readable; without this setting it would make the document unreadable.
+    store_files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # In brackets, text after the object makes the whole unreadable or a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("content"), F.lit("]")))
+    alone = F.try_variant_get(F.col("_listed"), "$[1]", "variant").isNull()
+    doc = F.when(alone, F.try_variant_get(F.col("_listed"), "$[0]", "variant"))
     is_object = F.coalesce(_json_type(F.col("_doc")).startswith("OBJECT"), F.lit(False))
     exp_value = F.try_variant_get(F.col("_doc"), "$.exp", "string")
     exp_is_string = F.coalesce(
@@ -81,7 +86,9 @@ def validate_documents(store_files: DataFrame) -> DataFrame:
         .when(~good_exp, F.lit("no_exp"))
     )
     return (
-        store_files.withColumn("_doc", doc)
+        store_files.withColumn("_listed", listed)
+        .withColumn("_doc", doc)
+        .drop("_listed")
         .withColumn("reason", reason)
         .withColumn("readable", F.col("reason").isNull())
         .withColumn("exp", F.when(F.col("readable"), exp_value))
@@ -99,16 +106,17 @@ def _field(doc: Column, name: str, dtype: T.DataType) -> Column:
     return F.try_variant_get(doc, f"$.{name}", dtype.simpleString())
 
 
-def read_records(store_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_records(store_files: DataFrame, with_content: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split store rows into ``(records, unreadable)``.
 
     ``records`` has one row per readable file with ``STORE_COLUMNS``; a missing
     key or JSON null gives a ``NULL`` scalar, an empty map or an empty array.
-    ``unreadable`` keeps the raw rows with their ``reason``, for quarantine.
+    ``with_content`` adds the document itself, which a rewrite needs to keep
+    fields that are not read here.  ``unreadable`` keeps the raw rows with their ``reason``, for quarantine.
     """
-    checked = validate_documents(store_files)
     doc = F.col("_doc")
     fields = []
+    checked = validate_documents(store_files)
     for f in RECORD_SCHEMA.fields:
         if f.name == "exp":
             continue
@@ -118,9 +126,10 @@ def read_records(store_files: DataFrame) -> tuple[DataFrame, DataFrame]:
         elif isinstance(f.dataType, T.ArrayType):
             value = F.coalesce(value, F.array().cast(f.dataType))
         fields.append(value.alias(f.name))
-    records = checked.filter("readable").select("file_name", "exp", "written_at", *fields)
+    content = [F.col("content")] * with_content
+    records = checked.filter("readable").select("file_name", "exp", "written_at", *fields, *content)
     unreadable = checked.filter(~F.col("readable")).select("file_name", "written_at", "content", "reason")
-    return records.select(*STORE_COLUMNS), unreadable
+    return records.select(*STORE_COLUMNS, *content), unreadable
 
 
 def scan_bill_store(spark: SparkSession, path: str) -> DataFrame:
@@ -153,6 +162,22 @@ def bill_documents(bills: DataFrame, written_at: Column | None = None) -> DataFr
     )
 
 
+def retagged_documents(updated: DataFrame) -> DataFrame:
+    """Store rows of stored records whose ``keywords`` may have grown; nothing else changes.
+
+    ``updated`` has ``file_name``, ``written_at``, ``exp``, ``content``,
+    ``keywords`` and ``n_added``.  A record without new keywords keeps its
+    document byte for byte; in the others every key but ``keywords`` keeps its value.
+    """
+    others = F.map_filter(F.from_json("content", "map<string,variant>"), lambda k, v: k != "keywords")
+    rest = F.to_json(others, {"ignoreNullFields": "false"})
+    retagged = F.concat(
+        F.lit('{"keywords":'), F.to_json("keywords"), F.when(rest == "{}", "}").otherwise(F.concat(F.lit(","), F.substring(rest, 2, 1 << 30)))
+    )
+    content = F.when(F.col("n_added") > 0, retagged).otherwise(F.col("content"))
+    return updated.select("file_name", "written_at", content.alias("content"), "exp")
+
+
 def write_bill_store(bills: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``bills`` as a store table at ``path``, one document per docket id.
 

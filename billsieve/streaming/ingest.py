@@ -157,17 +157,7 @@ def start_error_log(page_stream: DataFrame, out_dir: str, checkpoint: str, avail
                 .partitionBy("crawl_id")
                 .parquet(status_path)
             )
-            lines = log_lines(merged)
-            # A crawl whose failed pages all recovered gets an empty log (one blank line),
-            # which replaces its old log; dynamic overwrite cannot remove a partition.
-            cleared = crawls.join(lines.select("crawl_id").distinct(), "crawl_id", "left_anti").select(
-                "crawl_id",
-                F.lit(None).cast("string").alias("keyword"),
-                F.lit(None).cast("int").alias("page_no"),
-                F.lit(None).cast("string").alias("line"),
-                F.lit(0).alias("line_no"),
-            )
-            AU.write_error_log(lines.unionByName(cleared), log_path)
+            AU.write_error_log(log_lines(merged), log_path, crawls)
         finally:
             changed.unpersist()
 
@@ -201,8 +191,11 @@ def start_keyword_tags(
     """Append keywords found in arriving pages to the stored records they tag.
 
     ``out_dir/added``: append-only ``(file_name, keyword, batch_id, o)`` of
-    appended keywords; ``out_dir/updates``: the updated records of each batch
-    (store rows), the latest per file winning.
+    appended keywords; ``out_dir/updates``: the updated documents of each batch
+    (store rows), the latest per file winning.  ``records`` carries ``content``,
+    so a rewritten document keeps all its other fields.  The files to rewrite
+    follow from the batch's own keywords, so a batch that is replayed after a
+    stop between the two writes still writes its updates.
     """
     added_path = os.path.join(out_dir, "added")
     updates_path = os.path.join(out_dir, "updates")
@@ -212,16 +205,16 @@ def start_keyword_tags(
         spark = df.sparkSession
         keyed = B.keyed_cards(df).filter(F.col("keyword") != "")
         found = keyed.groupBy("exp", "keyword").agg(F.min(B.order_key()).alias("o"))
-        new = found.join(stored, "exp").filter(~F.array_contains("stored", F.col("keyword")))
-        new = new.select("file_name", "keyword", F.lit(batch_id).alias("batch_id"), "o")
+        tagged = found.join(stored, "exp").filter(~F.array_contains("stored", F.col("keyword"))).checkpoint()
+        new = tagged.select("file_name", "keyword", F.lit(batch_id).alias("batch_id"), "o")
         if _exists(spark, added_path):
             new = new.join(spark.read.parquet(added_path).select("file_name", "keyword"), ["file_name", "keyword"], "left_anti")
         new = new.checkpoint()
         new.write.mode("append").parquet(added_path)
-        touched = new.select("file_name").distinct()
+        touched = tagged.select("file_name").distinct()
         current = keyword_tags(records.join(touched, "file_name", "left_semi"), spark.read.parquet(added_path))
         rows = current.join(records.drop("keywords"), ["file_name", "exp"])
-        SO.bill_documents(rows, F.current_timestamp()).write.mode("append").parquet(updates_path)
+        SO.retagged_documents(rows.withColumn("written_at", F.current_timestamp())).write.mode("append").parquet(updates_path)
 
     writer = page_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -62,7 +62,7 @@ def stream_error_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_keyword_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "keyword_tags")
-    records, _ = SO.read_records(read_table(spark, tables_dir, "store_files"))
+    records, _ = SO.read_records(read_table(spark, tables_dir, "store_files"), with_content=True)
     records = records.checkpoint()
     _run(I.start_keyword_tags(_pages(spark, tables_dir), records, out, os.path.join(out, "_checkpoint")))
     added_path = os.path.join(out, "added")

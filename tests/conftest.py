@@ -29,9 +29,10 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    from billsieve.session import configure
+    from billsieve.session import PARSE_PARTITIONS, configure
 
     configure(session)
+    session.conf.set(PARSE_PARTITIONS, "16")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         scratch = tempfile.mkdtemp(prefix="billsieve-tests-")
         session.conf.set("spark.checkpoint.dir", scratch)
