@@ -26,16 +26,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices of Arrow batches (text in the column ``text``) that hold about ``GROUP_CHARS`` bytes of text each.
+def text_groups(batches: Iterator[pa.RecordBatch], chars: int = GROUP_CHARS) -> Iterator[pa.RecordBatch]:
+    """Slices of Arrow batches (text in the column ``text``) that hold about ``chars`` bytes of text each.
 
-    A task's memory then follows this constant, or its longest single text, not the number of rows in a batch.
+    A task's memory then follows this number, or its longest single text, not the number of rows in a batch.
     """
     for batch in batches:
         sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
         first = total = 0
         for i, size in enumerate(sizes):
-            if total and total + size > GROUP_CHARS:
+            if total and total + size > chars:
                 yield batch.slice(first, i - first)
                 first, total = i, 0
             total += int(size)

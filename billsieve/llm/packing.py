@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -13,6 +14,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +24,18 @@ ID_BYTES = 4
 END_ID = 1
 #: How the tokenizer's vocabulary marks the last token of a word.
 WORD_END = "</w>"
+#: Letters whose lower case and form do not depend on their neighbours.
+PLAIN_LETTERS = "^[A-Za-zªµºÀ-ÖØ-öø-ÿ]+$"
+#: Marks that the tokenizer takes apart from letters before them.
+MARKS = string.punctuation
+#: Characters of text tokenized at a time; a word is looked up once in each such group.
+TOKENIZED_CHARS = 8_000_000
 #: Words whose ids a worker process remembers; it starts afresh beyond that.
 MEMO_WORDS = 700_000
 
 
 class WordTokenizer:
-    """Ids of a tokenizer that drops white space and never joins words, as little-endian 32-bit integers.
+    """Ids of a tokenizer that drops white space, ignores case and never joins words, nor letters and marks.
 
     Words repeat, so each is tokenized once per process.  A word's ids do not
     depend on its neighbours, which makes a text's ids those of its words in a row.
@@ -36,10 +44,15 @@ class WordTokenizer:
     _made: dict[str, WordTokenizer] = {}
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        #: The same merges without normalizing and pattern matching, for lower-case words of plain letters.
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         names = self.tokenizer.get_vocab()
         self.last = np.zeros(max(names.values()) + 1, bool)
         self.last[[i for name, i in names.items() if name.endswith(WORD_END)]] = True
@@ -52,33 +65,47 @@ class WordTokenizer:
             cls._made[path] = cls(path)
         return cls._made[path]
 
-    def _ids(self, words: list[str]) -> list[bytes]:
-        """Ids of each word.  Words of letters alone are tokenized as one text, which their last tokens divide again."""
-        if words and all(map(str.isalpha, words)):
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
-            ends = ID_BYTES * (np.flatnonzero(self.last[ids]) + 1)
-            if len(ends) == len(words):
-                data = ids.tobytes()
-                return [data[a:b] for a, b in pairwise([0, *ends.tolist()])]
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
+    def _letter_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words of plain letters, tokenized as one text that their last tokens divide again."""
+        found = self.letters.encode_batch_fast([" ".join(words).lower()], add_special_tokens=False)[0]
+        ids = np.array(found.ids, "<u4")
+        ends = ID_BYTES * (np.flatnonzero(self.last[ids]) + 1)
+        data = ids.tobytes()
+        return [data[a:b] for a, b in pairwise([0, *ends.tolist()])]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remembers new words; one of letters with marks behind it takes the ids of both parts."""
         memo = self.memo
-        ended = [w for w in words if w[-1] in ".," and w[:-1].isalpha()]
-        cores = {w[:-1] for w in ended} | words.difference(ended) | {".", ","}
-        new = cores.difference(memo)
-        for group in ([w for w in new if w.isalpha()], [w for w in new if not w.isalpha()]):
-            memo.update(zip(group, self._ids(group), strict=True))
-        memo.update([(w, memo[w[:-1]] + memo[w[-1]]) for w in ended])
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; none for null and empty ones."""
+        stems = pc.utf8_rtrim(pa.array(words, pa.string()), characters=MARKS)
+        plain = pc.match_substring_regex(stems, PLAIN_LETTERS).to_numpy(zero_copy_only=False).tolist()
+        stems = stems.to_numpy(zero_copy_only=False).tolist()
+        new = list({stem for stem, ok in zip(stems, plain, strict=True) if ok and stem not in memo})
+        memo.update(zip(new, self._letter_ids(new), strict=True))
+        parts = [(w, stem, w[len(stem) :]) for w, stem, ok in zip(words, stems, plain, strict=True) if ok and len(w) > len(stem)]
+        others = {w for w, ok in zip(words, plain, strict=True) if not ok}.union(tail for *_, tail in parts)
+        others = [w for w in others if w not in memo]
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            memo[word] = array("I", found.ids).tobytes()
+        memo.update([(w, memo[stem] + memo[tail]) for w, stem, tail in parts])
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers; none for null and empty ones."""
         if len(self.memo) > MEMO_WORDS:
             self.memo = {"": b""}
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        words = set().union(*split)
-        self._learn(words.difference(self.memo))
-        return [b"".join(map(self.memo.__getitem__, words)) for words in split]
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([w for w in words if w not in self.memo])
+        own = [self.memo[w] for w in words]
+        data = np.frombuffer(b"".join(own), "<u4")
+        sizes = np.fromiter(map(len, own), np.int64, len(own)) // ID_BYTES
+        codes = coded.indices.to_numpy()
+        counts = sizes[codes]
+        ends = np.concatenate(([0], np.cumsum(counts)))
+        first = (np.cumsum(sizes) - sizes)[codes] - ends[:-1]
+        ids = data[np.repeat(first, counts) + np.arange(ends[-1])].tobytes()
+        bounds = np.concatenate(([0], np.cumsum(pc.list_value_length(split).to_numpy())))
+        return [ids[a:b] for a, b in pairwise((ID_BYTES * ends[bounds]).tolist())]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, with_ids: bool = True) -> DataFrame:
@@ -94,9 +121,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, wit
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer.of(tokenizer_path)
         end = END_ID.to_bytes(ID_BYTES, "little")
-        for part in text_groups(batches):
+        for part in text_groups(batches, TOKENIZED_CHARS):
             rows = []
-            for doc, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode(part.column("text").to_pylist()), strict=True):
+            for doc, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode(part.column("text")), strict=True):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), capacity * ID_BYTES)):
                     own = ids[at : at + capacity * ID_BYTES]
