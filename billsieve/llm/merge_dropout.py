@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,6 +44,12 @@ class MergeEncoder:
         self.bytes = {int(names[i][1:-1], 16): i for i in range(size) if model.is_byte(i)}
         normal = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.ids = {names[i]: i for i in normal}
+        #: Each code point's piece, -1 where it has none.
+        self.characters = np.full(sys.maxunicode + 1, -1, np.int64)
+        for name, i in self.ids.items():
+            if len(name) == 1:
+                self.characters[ord(name)] = i
+        self.characters[[ord(" "), ord(SPACE)]] = self.ids.get(SPACE, -1), -1
         self.surface = [b""] * size
         for b, i in self.bytes.items():
             self.surface[i] = bytes([b])
@@ -72,13 +79,22 @@ class MergeEncoder:
     def forget(self) -> None:
         self.memo: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
 
-    def symbols(self, unit: str) -> list[int]:
-        """A unit's characters as pieces, or as their UTF-8 bytes where the model lacks them or they mean a space."""
-        out = []
-        for at, c in enumerate(unit):
-            known = self.ids.get(SPACE if c == " " and not at else c) if c != SPACE else None
-            out += [known] if known is not None else [self.bytes[b] for b in c.encode("utf-8", "surrogatepass")]
-        return out
+    def symbols(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The units' characters as pieces in a row, and how many each unit has.
+
+        A character that the model lacks, or that it writes for a space, stands as its UTF-8 bytes.
+        """
+        text = "".join(units)
+        ids = self.characters[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
+        counts = np.ones(len(ids), np.int64)
+        unknown = np.flatnonzero(ids < 0).tolist()
+        spelled = [[self.bytes[b] for b in text[i].encode("utf-8", "surrogatepass")] for i in unknown]
+        counts[unknown] = list(map(len, spelled))
+        ids = np.repeat(ids, counts)
+        if unknown:
+            ids[ids < 0] = np.concatenate(spelled)
+        first = np.cumsum([0, *map(len, units[:-1])])
+        return ids, np.add.reduceat(counts, first)
 
     def segment(self, units: list[str], variant: int) -> list[bytes]:
         """Ids of each unit as little-endian 32-bit integers.
@@ -88,10 +104,10 @@ class MergeEncoder:
         candidate is skipped for good when the keyed hash of its place falls
         below the dropout; the key holds the seed, the variant and the unit.
         """
-        symbols = [self.symbols(u) for u in units]
+        if not units:
+            return []
         done: list[bytes] = [b""] * len(units)
-        lengths = np.array([len(s) for s in symbols], np.int64)
-        ids = np.array([i for s in symbols for i in s], np.int64)
+        ids, lengths = self.symbols(units)
         owner = np.repeat(np.arange(len(units)), lengths)
         start = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         key = np.array([xxhash.xxh3_64_intdigest(u.encode("utf-8", "surrogatepass"), variant) for u in units], np.uint64)
