@@ -29,7 +29,7 @@ PLAIN_LETTERS = "^[A-Za-zªµºÀ-ÖØ-öø-ÿ]+$"
 #: Marks that the tokenizer takes apart from letters before them.
 MARKS = string.punctuation
 #: Characters of text tokenized at a time; a word is looked up once in each such group.
-TOKENIZED_CHARS = 8_000_000
+TOKENIZED_CHARS = 4_000_000
 #: Words whose ids a worker process remembers; it starts afresh beyond that.
 MEMO_WORDS = 700_000
 
