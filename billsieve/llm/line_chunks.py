@@ -1,4 +1,4 @@
-"""Removal of passages that repeat across documents, found as content-defined chunks of lines."""
+"""Removal of passages that repeat across documents, found as shortest runs of lines worth comparing."""
 
 from __future__ import annotations
 
@@ -11,44 +11,40 @@ from pyspark.sql import functions as F
 
 from billsieve.llm.common import read_table, stored, text_groups
 
-MASK = (1 << 64) - 1
-#: Factor of the rolling hash over the hashes of two neighbouring lines.
-ROLL = 0x9E3779B97F4A7C15
-#: On average, one line in so many ends a chunk.
-CUT_EVERY = 3
-#: A line of so many words is as long as several usual ones: it is a chunk of its own.
+#: A single line of fewer words is left alone where its neighbours do not repeat with it.
 LONG_LINE_WORDS = 20
-#: Chunks of fewer words (signatures, headings, menus) are left alone.
+#: Runs of fewer words (signatures, headings, menus) are left alone.
 LEAST_WORDS = 12
 
 
-def chunk_lines(lines: list[str]) -> list[tuple[int, int]]:
-    """Content-defined chunks ``(first line, end line)`` of a text's lines.
+def windows(counts: list[int]) -> list[tuple[int, int]]:
+    """The shortest runs ``(first line, end line)`` worth comparing, from the lines' word counts.
 
-    A chunk ends where the rolling hash over the last two lines' hashes is
-    divisible by ``CUT_EVERY``, and before and after every long line.  These
-    rules see only the lines next to a boundary, so a passage gets the same
-    boundaries inside wherever it stands.
+    A run is worth comparing if it has ``LEAST_WORDS`` in several lines or
+    ``LONG_LINE_WORDS`` in one.  Listed are the shortest such run from each
+    line on and the shortest one up to each line; blank lines start and end
+    none.  Any longer run is covered by the listed ones inside it, so a passage
+    repeats as a whole exactly where all its windows do, whatever surrounds it.
     """
-    long = [line.count(" ") + 1 >= LONG_LINE_WORDS for line in lines]
-    chunks, first, before = [], 0, 0
-    for i, line in enumerate(lines):
-        own = xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass"))
-        rolling = (before * ROLL + own) & MASK
-        before = own
-        if long[i] or i + 1 == len(lines) or long[i + 1] or (rolling >> 32) % CUT_EVERY == 0:
-            chunks.append((first, i + 1))
-            first = i + 1
-    return chunks
+    full = [i for i, n in enumerate(counts) if n]
+    found = set()
+    first = words = 0
+    for last, line in enumerate(full):
+        words += counts[line]
+        while words >= (LEAST_WORDS if first < last else LONG_LINE_WORDS):
+            found.add((full[first], line + 1))
+            words -= counts[full[first]]
+            first += 1
+        if first:
+            found.add((full[first - 1], line + 1))
+    return sorted(found)
 
 
 def passages(text: str) -> Iterator[tuple[int, int, str]]:
-    """The chunks worth comparing, as ``(first line, end line, their text)``: several lines, or one long one."""
+    """The windows of a text, as ``(first line, end line, their text)``."""
     lines = text.split("\n")
-    for first, end in chunk_lines(lines):
-        words = sum(len(line.split()) for line in lines[first:end])
-        if words >= LEAST_WORDS and (end - first > 1 or words >= LONG_LINE_WORDS):
-            yield first, end, "\n".join(lines[first:end])
+    for first, end in windows([len(line.split()) for line in lines]):
+        yield first, end, "\n".join(lines[first:end])
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -80,19 +76,25 @@ def _chunk_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """``(doc_id, version, first_line, end_line)`` of every passage that an earlier place in ``docs`` holds byte for byte.
+    """``(doc_id, version, first_line, end_line)`` of every window that an earlier place in ``docs`` holds byte for byte.
 
-    The first place, by ``doc_id`` and line, is not listed.  Chunks are matched
-    on narrow rows of hashes.  Only chunks whose hash occurs again are cut out
-    as text, and each is compared with the text at the first place; chunks that
-    merely share a hash stay.
+    The first place, by ``doc_id`` and line, is not listed, nor is a place that
+    overlaps it.  Windows are matched on narrow rows of hashes.  Only windows
+    whose hash occurs again are cut out as text, and each is compared with the
+    text at the first place; windows that merely share a hash stay.
     """
-    found = stored(_keyed(docs).mapInArrow(_chunk_keys, CHUNK_SCHEMA).distinct(), "line-chunks")
+    found = stored(_keyed(docs).mapInArrow(_chunk_keys, CHUNK_SCHEMA), "line-chunks")
     place = F.struct("doc_id", "version", "first_line")
-    again = found.groupBy("key").agg(F.count("*").alias("n"), F.min(place).alias("origin")).where("n > 1").drop("n")
-    marked = found.join(again, "key").select(*found.columns, (place == F.col("origin")).alias("is_origin"))
+    again = found.groupBy("key").agg(F.min(place).alias("origin"), F.max(place).alias("last")).where("origin < last").drop("last")
+    is_origin = place == F.col("origin")
+    overlaps = (
+        (F.col("doc_id") == F.col("origin.doc_id"))
+        & (F.col("version") == F.col("origin.version"))
+        & (F.col("first_line") - F.col("origin.first_line") < F.col("end_line") - F.col("first_line"))
+    )
+    marked = found.join(again, "key").where(is_origin | ~overlaps).select(*found.columns, is_origin.alias("is_origin"))
     by_doc = marked.groupBy("doc_id", "version").agg(
-        F.collect_list(F.struct("first_line", "end_line", "key", "is_origin")).alias("chunks")
+        F.collect_set(F.struct("first_line", "end_line", "key", "is_origin")).alias("chunks")
     )
     lines = F.split("text", "\n", -1)
     bodies = (
@@ -126,6 +128,23 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     )
 
 
+def _rest(text: str | None, gone: list[tuple[int, int]] | None) -> str | None:
+    """``text`` without the lines of the ``gone`` runs; blank lines go with the line before them."""
+    if text is None or gone is None:
+        return None
+    lines = text.split("\n")
+    listed = bytearray(len(lines))
+    for first, end in gone:
+        listed[first:end] = b"\1" * (end - first)
+    left, going = [], 0
+    for line, is_listed in zip(lines, listed, strict=True):
+        if line.strip():
+            going = is_listed
+        if not going:
+            left.append(line)
+    return "\n".join(left) if any(map(str.strip, left)) else ""
+
+
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with every repeated passage removed except at its first place; all rows and columns stay.
 
@@ -139,18 +158,18 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
         repeated_passages(docs)
         .distinct()
         .groupBy("doc_id", "version")
-        .agg(F.flatten(F.collect_list(F.sequence("first_line", F.col("end_line") - 1))).alias("gone"))
+        .agg(F.collect_list(F.struct("first_line", "end_line")).alias("gone"))
     )
     d, g = docs.alias("d"), gone.alias("g")
     joined = d.join(
         g, (F.col("d.doc_id") == F.col("g.doc_id")) & (F.xxhash64("d.text") == F.col("g.version")), "left"
     )
-    left = F.array_join(
-        F.filter(F.split("d.text", "\n", -1), lambda line, i: ~F.array_contains(F.col("g.gone"), i)), "\n"
-    )
-    text = F.when(F.col("g.gone").isNull(), F.col("d.text")).otherwise(left)
-    new = {"text": text, "n_chars": F.when(F.col("g.gone").isNull(), F.col("d.n_chars")).otherwise(F.length(left))} if "n_chars" in docs.columns else {"text": text}
-    return joined.select(*[new.get(c, F.col(f"d.`{c}`")).alias(c) for c in docs.columns])
+    rest = F.udf(_rest, "string", useArrow=True)(F.when(F.col("g.gone").isNotNull(), F.col("d.text")), "g.gone")
+    cut = joined.select("d.*", rest.alias("_rest"))
+    new = {"text": F.coalesce("_rest", "text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(F.col("_rest").isNull(), F.col("n_chars")).otherwise(F.length("_rest"))
+    return cut.select(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

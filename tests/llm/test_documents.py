@@ -114,8 +114,37 @@ def test_repeated_passages_go_and_unique_lines_stay(spark):
     got = {r["doc_id"]: r["text"] for r in line_chunks.without_repeated_passages(frame(spark, rows)).collect()}
     assert [got[i] for i in (0, 1, 3, 5)] == [rows[i][1] for i in (0, 1, 3, 5)]
     assert got[2] == "\n".join(own[2])
-    assert sum(line in got[4].split("\n") for line in block.split("\n")) < 8
-    assert set(own[4]) <= set(got[4].split("\n"))
+    assert got[4] == "\n".join(own[4])
+
+
+@pytest.mark.parametrize(("n_lines", "n_words"), [(6, 10), (4, 15), (20, 10), (30, 2), (1, 20)])
+def test_a_repeated_run_goes_whole_whatever_surrounds_it(spark, n_lines, n_words):
+    rng = random.Random(n_lines)
+    rows, wanted = [], {}
+    for pair in range(0, 40, 2):
+        run = [words(rng, n_words) for _ in range(n_lines)]
+        for doc in (pair, pair + 1):
+            before, after = ([words(rng, rng.randint(1, 12 if pair % 4 else 40)) for _ in range(5)] for _ in range(2))
+            rows.append((doc, "\n".join(before + run + after), "en", 0.0, ""))
+            wanted[doc] = "\n".join(before + (run if doc == pair else []) + after)
+    got = {r["doc_id"]: r["text"] for r in line_chunks.without_repeated_passages(frame(spark, rows)).collect()}
+    assert got == wanted
+
+
+def test_short_runs_and_first_places_stay_and_blank_lines_go_with_their_run(spark):
+    rng = random.Random(8)
+    heading, line, long = words(rng, 11), words(rng, 19), words(rng, 30)
+    texts = [
+        f"{heading}\nalpha\n{line}\n\nbeta\n{long}\n\n{long[::-1]}",
+        f"gamma\n{heading}\n\ndelta\n{line}\nepsilon\n\n{long}\n\n{long[::-1]}\n\nzeta",
+        f"{long}\n\n{long[::-1]}\n",
+        "\n".join([words(rng, 5)] * 9),
+    ]
+    got = line_chunks.without_repeated_passages(frame(spark, [(i, t, "en", 0.0, "") for i, t in enumerate(texts)]))
+    kept = "\n".join(texts[3].split("\n")[:3])
+    assert [r["text"] for r in got.orderBy("doc_id").collect()] == [
+        texts[0], f"gamma\n{heading}\n\ndelta\n{line}\nepsilon\n\nzeta", "", kept
+    ]
 
 
 def test_a_shared_hash_alone_removes_nothing(spark, monkeypatch):
