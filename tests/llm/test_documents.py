@@ -226,6 +226,19 @@ def test_merge_dropout_is_lossless_seeded_and_exact_without_dropout(spark, odd,
     assert np.frombuffer(standard, "<i4").tolist() == plain[1:]
 
 
+def test_every_occurrence_of_a_word_skips_merges_of_its_own():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoder = merge_dropout.MergeEncoder(path, 5, 0.1)
+    ids = encoder.encode(["\n" + " a" * 5000], [1])[0]  # " a" is built by one merge
+    assert 0.08 < (len(ids) - 5001) / 5000 < 0.12
+    forms = {tuple(encoder.encode([" international"], [key])[0].tolist()) for key in range(300)}
+    assert len(forms) > 10
+    line = encoder.encode(["\n".join([" international"] * 300)], [1])[0]
+    feed = encoder.encode(["\n"], [1])[0].tolist()
+    cuts = [-1, *(i for i, x in enumerate(line.tolist()) if x == feed[0]), len(line)] if len(feed) == 1 else []
+    assert len({tuple(line[a + 1 : b].tolist()) for a, b in zip(cuts, cuts[1:], strict=False)}) > 10
+
+
 def test_toxicity_learns_words_and_word_families(spark, odd, empty):
     rng = random.Random(5)
     # Made-up insults: one word, and a family of words that share a beginning.  A toxic text has either.
