@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash fingerprints and multi-index hashing."""
+"""Near-duplicate documents by SimHash fingerprints, looked up with each of their bits flipped."""
 
 from __future__ import annotations
 
@@ -15,7 +15,6 @@ from billsieve.llm.common import read_table, stored, text_groups
 from billsieve.llm.components import components
 
 BITS = 64
-SEGMENTS = 4
 #: Shingles whose bits are counted at once, which bounds the memory of a long text.
 COUNT_ROWS = 200_000
 
@@ -60,28 +59,24 @@ def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
-def segment_balls(radius: int) -> list[int]:
-    """What to flip in a fingerprint: nothing, or one bit, segment by segment."""
-    width = BITS // SEGMENTS
-    flips = [1 << (s * width + i) for s in range(SEGMENTS) for i in range(width)]
-    return [0, *map(_signed, flips)][: None if radius else 1]
+def ball(radius: int) -> list[int]:
+    """What to flip in a fingerprint: nothing, or with a radius also any one bit."""
+    return [0, *(_signed(1 << i) for i in range(BITS))][: None if radius else 1]
 
 
 def near_links(fps: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links ``(a, b)`` that join all distinct fingerprints ``(fp, rep)`` at ``max_bits`` (0 to 2) or fewer differing bits.
 
-    Each fingerprint is entered in the index once for every value in the
-    radius-one Hamming ball of each of its segments.  Two fingerprints that
-    differ in two bits meet where each has one of the two flipped, whether the
-    bits lie in one segment or in two.  An entry's address keeps the segments
-    that were not enumerated, so at most 65 fingerprints share one, however
-    many near copies the corpus holds; with the segment alone as address, a
-    large group of near copies would compare all its pairs.  The entries of an
-    address are linked to one of them after the whole distance is checked.
+    Each fingerprint is entered under itself and under every value one bit
+    away.  Two fingerprints that differ in two bits meet where each has one of
+    the two flipped.  At most 65 fingerprints share an address, however many
+    near copies the corpus holds; with a segment of the fingerprint as address,
+    a large group of near copies would compare all its pairs.  The entries of
+    an address are linked to one of them after the whole distance is checked.
     """
     if max_bits not in (0, 1, 2):
         raise ValueError("max_bits must be 0, 1 or 2")
-    balls = F.array(*[F.lit(x).cast("long") for x in segment_balls(max_bits)])
+    balls = F.array(*[F.lit(x).cast("long") for x in ball(max_bits)])
     entries = fps.select("rep", "fp", F.explode(balls).alias("flip")).select(
         F.col("fp").bitwiseXOR(F.col("flip")).alias("address"),
         F.struct((F.col("flip") != 0).alias("moved"), "rep", "fp").alias("entry"),
