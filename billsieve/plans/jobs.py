@@ -20,6 +20,10 @@ from billsieve.operators import audit as AU
 from billsieve.operators import bills as B
 from billsieve.operators import extract as X
 from billsieve.operators import filters as P
+from billsieve.operators import history as H
+from billsieve.operators import network as N
+from billsieve.operators import ranking as RK
+from billsieve.operators import refiled as RF
 from billsieve.operators import report as R
 from billsieve.operators import search as S
 from billsieve.operators import store_ops as ST
@@ -217,6 +221,43 @@ def senate_referrals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.senate_referrals(B.first_cards(keyed_of(spark, tables_dir)))
 
 
+def bill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every bill that the finder showed, with the time it held."""
+    return H.bill_history(H.card_states(keyed_of(spark, tables_dir)))
+
+
+def stage_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bills and median days between consecutive proceedings, from the latest card of each bill."""
+    return H.stage_durations(B.latest(keyed_of(spark, tables_dir), X.proceedings().alias("proceedings")))
+
+
+def cosigner_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of legislators who sign bills together, with the number of bills."""
+    return N.cosigner_network(bills_of(spark, tables_dir))
+
+
+def signer_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deeply each legislator sits in the co-signing network."""
+    bills = bills_of(spark, tables_dir).select("exp", "signers").checkpoint()
+    return N.signer_cores(A.bills_per_signer(bills), N.cosigner_network(bills))
+
+
+def dated_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the search for refiled bills reads of the bill table, checkpointed."""
+    return bills_of(spark, tables_dir).select("exp", "title", "metadata").checkpoint()
+
+
+def refiled_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bills whose title repeats an earlier bill's, with the bill that each repeats."""
+    return RF.refiled_bills(dated_titles(spark, tables_dir))
+
+
+def bill_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refiled bills traced back to their originals: how often, how long, and with what outcome."""
+    bills = dated_titles(spark, tables_dir)
+    return RF.bill_families(RF.refiled_bills(bills), bills)
+
+
 # --- crawl audit ---------------------------------------------------------------------
 
 
@@ -309,6 +350,36 @@ def keyword_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.keyword_hit_rates(captures, run_searches(spark, tables_dir))
 
 
+def ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most relevant bills of every saved search with keywords."""
+    specs = specs_of(spark, tables_dir).checkpoint()
+    bills, keywords = searchable_bills(spark, tables_dir), SE.explode_keywords(specs)
+    return RK.ranked_search(bills, keywords, S.run_searches(bills, specs, keywords))
+
+
+def keyword_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly bills of every searched keyword and their share of all bills."""
+    return RK.keyword_trends(bills_of(spark, tables_dir), explode_keywords(spark, tables_dir))
+
+
+def related_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that would best widen the search for each keyword."""
+    bills = bills_of(spark, tables_dir).select("exp", "title", "summary").checkpoint()
+    return RK.related_keywords(bills, explode_keywords(spark, tables_dir))
+
+
+def search_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliver each saved search a report of its own, and return the rows of all reports."""
+    from billsieve.plans import search_reports as SR
+
+    specs = specs_of(spark, tables_dir).checkpoint()
+    bills = bills_of(spark, tables_dir).select(*BILL_OUTPUT).checkpoint()
+    matches = S.run_searches(bills, specs, SE.explode_keywords(specs))
+    rows = SR.search_reports(bills, specs, matches).checkpoint()
+    SR.write_search_reports(rows, fresh_dir(spark, "search_reports"))
+    return rows
+
+
 # --- filters (example parameters of the finder's form) -------------------------------
 
 

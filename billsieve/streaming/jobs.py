@@ -17,6 +17,7 @@ from billsieve.session import fresh_dir
 from billsieve.sources import store as SO
 from billsieve.sources.tables import read_table
 from billsieve.streaming import ingest as I
+from billsieve.streaming import watch as WA
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,3 +71,19 @@ def stream_keyword_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     if added is None:
         return records.select("file_name", "exp", "keywords", F.lit(0).alias("n_added"))
     return I.keyword_tags(records, added)
+
+
+def proceeding_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proceedings that appeared on a bill after it was first captured."""
+    out = fresh_dir(spark, "proceeding_watch")
+    path = os.path.join(out, "shown")
+    _run(WA.start_proceeding_watch(_pages(spark, tables_dir), path, os.path.join(out, "_checkpoint")))
+    return WA.read_alerts(spark, path)
+
+
+def outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the finder was down: runs of server-error pages at most ten minutes apart."""
+    out = fresh_dir(spark, "outage_watch")
+    path = os.path.join(out, "outages")
+    _run(WA.start_outage_watch(_pages(spark, tables_dir), path, os.path.join(out, "_checkpoint")))
+    return spark.read.schema(WA.OUTAGE_SCHEMA).parquet(path)
