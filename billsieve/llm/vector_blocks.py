@@ -25,11 +25,11 @@ class Index(Protocol):
         """Ids and scores of the ``k`` best but ``own_id``; those below ``bound`` may be left out."""
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """``(vec_id, vector)`` as doubles, of the rows whose ``embedding`` has components and all are finite."""
+def usable(vectors: DataFrame, *others: str) -> DataFrame:
+    """``(vec_id, vector)`` as doubles and the columns ``others``, of the rows whose ``embedding`` has components and all are finite."""
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (
-        vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
+        vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), *others)
         .where("vec_id is not null and size(vector) > 0")
         .where(F.coalesce(finite, F.lit(False)))
     )
