@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -41,3 +41,18 @@ def text_groups(batches: Iterator[pa.RecordBatch], chars: int = GROUP_CHARS) ->
             total += int(size)
         if first < batch.num_rows:
             yield batch.slice(first)
+
+
+def kept(docs: DataFrame, judge: Callable[[], Callable[[list[str | None]], Iterable[bool]]]) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` passes, with all their columns, whatever these are named.
+
+    ``judge`` makes a task's judge of many texts.  The decision is made where
+    the row is, so rows need no id and no text is shuffled.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = judge()
+        for part in text_groups(batches):
+            yield part.filter(pa.array(list(passes(part.column("text").to_pylist())), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

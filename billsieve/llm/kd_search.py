@@ -14,8 +14,6 @@ from billsieve.llm.vector_blocks import BLOCK_ROWS, SHARD_ROWS, best, packed, pa
 LEAF_ROWS = 64
 #: Steps of one unit that a component is divided into.
 STEPS = 256
-#: Largest absolute integer component; keeps every inner product within 64 bits.
-LARGEST = 1 << 24
 
 
 class KdTree:
@@ -75,7 +73,7 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     """``(query_id, rank, vec_id, score)``: the ``k`` highest integer inner products of each query.
 
     Both tables have ``vec_id`` and ``embedding``; each component x counts as
-    floor(256 x), at most 2**24 in size.  A query never finds its own id; ties
+    floor(256 x).  One so large that a score might exceed 64 bits raises an error.  A query never finds its own id; ties
     go to the smaller ``vec_id``; with fewer than ``k`` others, all are
     returned.  Vectors that are null, empty or hold null or non-finite
     components take no part, and only vectors of one length are compared.
@@ -84,7 +82,8 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     Each query first searches one shard.  Its k-th score there is passed on to
     all other shards, which skip every box that cannot reach it.
     """
-    whole = lambda x: F.greatest(F.least(F.floor(x * STEPS), F.lit(LARGEST)), F.lit(-LARGEST)).cast("double")
+    too_large = F.raise_error(F.lit("components too large for exact 64-bit scores")).cast("double")
+    whole = lambda x: F.when(F.abs(x * STEPS) < F.sqrt(F.lit(2.0**62) / F.size("vector")), F.floor(x * STEPS).cast("double")).otherwise(too_large)
     rows = lambda df: usable(df).withColumn("vector", F.transform("vector", whole)).withColumn("bound", F.lit(float("-inf")))
     vectors, queries = stored(rows(vectors), "vectors"), stored(rows(queries), "queries")
     n_shards, n_blocks = parts_of(vectors.count(), SHARD_ROWS), parts_of(queries.count(), BLOCK_ROWS)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billsieve.llm.common import read_table, text_groups
@@ -26,15 +24,24 @@ LEXICON_WORDS = 2_000
 #: Slots of the hashed affix and n-gram features.
 SLOTS = 1 << 16
 MEMO_WORDS = 500_000
+#: A word is known by more than so much of its features, a text by at least so much of its words.
+KNOWN_SHARE = 0.5
 #: Words that the sweep over a batch handles side by side.
 BLOCK = 256
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Letters that one word has at most; longer runs, as in scripts without spaces, are several words.
+WORD_LETTERS = 64
 
 
 def letters(token: str) -> str:
-    """The letters of a white-space separated token, in lower case; at most 64."""
-    return "".join(LETTERS.findall(token.lower()))[:64]
+    """The letters of a token, in lower case."""
+    token = token.lower()
+    return token if token.isalpha() else "".join(filter(str.isalpha, token))
+
+
+def pieces(tokens: list[str]) -> list[str]:
+    """White-space separated tokens, those over ``WORD_LETTERS`` cut into several."""
+    return [t[i : i + WORD_LETTERS] for t in tokens for i in range(0, len(t), WORD_LETTERS)]
 
 
 def word_slots(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -75,20 +82,24 @@ class Field:
     start: np.ndarray
     moves: np.ndarray
 
-    def word_scores(self, words: list[str]) -> np.ndarray:
-        """Scores of lower-case words for each language."""
+    def word_scores(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of lower-case words for each language, and which words are known: most of their letters' features were learned."""
         slots, owner = word_slots(words)
-        scores = summed(owner, self.slots[slots], len(words))
+        weights = self.slots[slots]
+        scores = summed(owner, weights, len(words))
+        known = np.bincount(owner, weights.any(axis=1), len(words)) > KNOWN_SHARE * np.bincount(owner, minlength=len(words))
         for i, word in enumerate(words):
             if word in self.lexicon:
                 scores[i] += self.lexicon[word]
-        return scores
+                known[i] = True
+        return scores, known
 
 
-def chances(scores: np.ndarray, first: np.ndarray, start: np.ndarray, moves: np.ndarray) -> np.ndarray:
+def chances(scores: np.ndarray, first: np.ndarray, start: np.ndarray, moves: np.ndarray, pairs: np.ndarray | None = None) -> np.ndarray:
     """Forward-backward: the chance of each label at each word of many chains laid end to end.
 
-    ``first`` marks the words that begin a chain.  The row is cut into blocks
+    ``first`` marks the words that begin a chain.  The expected number of each
+    pair of neighbouring labels is added to ``pairs``, if given.  The row is cut into blocks
     that are swept side by side: one sweep multiplies each block's transfer
     matrix, a short pass joins the blocks, and two more sweeps fill in the
     forward and backward values.
@@ -126,6 +137,9 @@ def chances(scores: np.ndarray, first: np.ndarray, start: np.ndarray, moves: np.
     for t in range(BLOCK - 1, -1, -1):
         forward[:, t] *= state
         ahead = emit[:, t] * state
+        if pairs is not None:
+            joint = (forward[:, t - 1] if t else before)[:, :, None] * go * ahead[:, None, :]
+            pairs += (joint / joint.sum(axis=(1, 2), keepdims=True))[~begin[:, t]].sum(axis=0)
         state = unit(np.where(begin[:, t, None], 1.0, ahead @ go.T))
     return unit(forward).reshape(-1, k)[:n]
 
@@ -139,7 +153,7 @@ def training_chains(rows: list[tuple[str, str]]) -> tuple[list[list[str]], list[
     """
     spans = defaultdict(list)
     for text, lang in rows:
-        words = [w for t in text.split() if (w := letters(t))]
+        words = [w for t in pieces(text.split()) if (w := letters(t))]
         spans[lang] += [words[i : i + SPAN_WORDS] for i in range(0, min(len(words), 20 * SPAN_WORDS), SPAN_WORDS)]
     langs = sorted(spans)
     most = max(map(len, spans.values()), default=0)
@@ -188,10 +202,8 @@ def fit(rows: list[tuple[str, str]], steps: int = 40) -> Field:
         by_slot, by_name, start, moves = values
         word_score = summed(slot_word, by_slot[slot], len(vocabulary)) + by_name
         scores = word_score[words]
-        now = chances(scores, first, start, moves)
-        # The chance of a pair of neighbours, from their own chances and the transition scores.
-        pair = now[inner - 1][:, :, None] * now[inner][:, None, :] * np.exp(moves)
-        pair = (pair / pair.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+        pair = np.zeros((k, k))
+        now = chances(scores, first, start, moves, pair)
         error = summed(words, gold - now, len(vocabulary))
         slopes = [
             summed(slot, error[slot_word], SLOTS) / len(words) - 1e-6 * by_slot,
@@ -218,25 +230,31 @@ class Labeller:
         self.known: dict[str, int] = {}
         self.scores = np.zeros((0, len(self.field.langs)), np.float32)
         self.lettered = np.zeros(0, bool)
+        self.familiar = np.zeros(0, bool)
 
     def _learn(self, tokens: set[str]) -> None:
         new = list(tokens)
         words = list(map(letters, new))
         lettered = np.array(list(map(bool, words)), bool)
-        scores = np.zeros((len(new), len(self.field.langs)), np.float32)
+        scores, familiar = np.zeros((len(new), len(self.field.langs)), np.float32), np.zeros(len(new), bool)
         if lettered.any():
-            scores[lettered] = self.field.word_scores([w for w in words if w])
+            scores[lettered], familiar[lettered] = self.field.word_scores([w for w in words if w])
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
         self.scores = np.concatenate([self.scores, scores])
         self.lettered = np.concatenate([self.lettered, lettered])
+        self.familiar = np.concatenate([self.familiar, familiar])
 
-    def languages(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        """The language with the largest share of each text's words, and that share; ``und`` and 0 without letters."""
+    def languages(self, texts: list[str | None]) -> list[tuple[str, float, float]]:
+        """The language with the largest share of each text's words, that share, and the share of known words; ``und``, 0 and 0 without letters."""
         if len(self.known) > MEMO_WORDS:
             self.forget()
         split = [(t or "").split() for t in texts]
-        self._learn(set().union(*split).difference(self.known))
-        out = [(UNKNOWN, 0.0)] * len(texts)
+        new = set().union(*split).difference(self.known)
+        if long := {t for t in new if len(t) > WORD_LETTERS}:
+            split = [tokens if long.isdisjoint(tokens) else pieces(tokens) for tokens in split]
+            new = set().union(*split).difference(self.known)
+        self._learn(new)
+        out = [(UNKNOWN, 0.0, 0.0)] * len(texts)
         ids = [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in split]
         ids = [x[self.lettered[x]] for x in ids]
         full = [i for i, x in enumerate(ids) if len(x)]
@@ -250,22 +268,26 @@ class Labeller:
         share = np.add.reduceat(now, starts, axis=0) / np.array([len(ids[i]) for i in full])[:, None]
         for i, own in zip(full, share, strict=True):
             best = int(own.argmax())
-            out[i] = self.field.langs[best], float(min(1.0, own[best]))
+            out[i] = self.field.langs[best], float(min(1.0, own[best])), float(self.familiar[ids[i]].mean())
         return out
 
+    def known_texts(self, texts: list[str | None]) -> list[bool]:
+        """Whether each text has letters and at least ``KNOWN_SHARE`` of its words fit some learned language."""
+        return [lang != UNKNOWN and known >= KNOWN_SHARE for lang, _, known in self.languages(texts)]
+
 
 def document_languages(docs: DataFrame, field: Field) -> DataFrame:
     """``(doc_id, lang_pred, score)`` of every row, from its whole text.
 
     ``lang_pred`` is one of the field's languages, or ``und`` (score 0) where
     the text is null or has no letter; ``score`` is the expected share of the
-    text's words in that language.
+    text's words in that language.  Repeated rows are labelled alike, each on its own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller = Labeller(field)
         for part in text_groups(batches):
-            langs, scores = zip(*labeller.languages(part.column("text").to_pylist()), strict=True)
+            langs, scores, _ = zip(*labeller.languages(part.column("text").to_pylist()), strict=True)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                 ["doc_id", "lang_pred", "score"],
@@ -282,19 +304,19 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 
 
 def fitted(docs: DataFrame) -> Field:
-    """A field learned from up to ``SAMPLE_DOCS`` documents that are not held out, an equal number for each language.
+    """A field learned from about ``SAMPLE_DOCS`` documents that are not held out, an equal number for each language, at least one.
 
-    Documents are chosen by hash of their id; only they reach the driver.
+    Documents are chosen by hash of their id, those up to ``SAMPLE_CHARS``
+    characters first; of longer ones the sample holds the beginning.  Only the
+    sample reaches the driver.
     """
-    rows = docs.where(~held_out() & F.col("lang").isNotNull() & (F.char_length("text") <= SAMPLE_CHARS))
-    langs = [r["lang"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(100).collect()]
-    if not langs:
-        return fit([])
-    each = SAMPLE_DOCS // len(langs)
-    pick = lambda lang: rows.where(F.col("lang") == lang).select("doc_id", "lang").orderBy(F.xxhash64("doc_id")).limit(each)
-    chosen = reduce(DataFrame.union, map(pick, langs))
-    table = rows.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "lang").toArrow()
-    return fit(list(zip(*(c.to_pylist() for c in table.columns), strict=True)))
+    rows = docs.where(~held_out() & F.col("lang").isNotNull() & (F.char_length("text") > 0))
+    langs = rows.select("lang").distinct().count()
+    order = Window.partitionBy("lang").orderBy(F.char_length("text") > SAMPLE_CHARS, F.xxhash64("doc_id"))
+    narrow = rows.select("doc_id", "lang", F.row_number().over(order).alias("place"))
+    chosen = narrow.where(F.col("place") <= max(1, SAMPLE_DOCS // max(1, langs))).select("doc_id", "lang")
+    table = rows.select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).join(F.broadcast(chosen), ["doc_id", "lang"])
+    return fit(list(zip(*(c.to_pylist() for c in table.select("text", "lang").toArrow().columns), strict=True)))
 
 
 def corpus_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -165,11 +165,11 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
         g, (F.col("d.doc_id") == F.col("g.doc_id")) & (F.xxhash64("d.text") == F.col("g.version")), "left"
     )
     rest = F.udf(_rest, "string", useArrow=True)(F.when(F.col("g.gone").isNotNull(), F.col("d.text")), "g.gone")
-    cut = joined.select("d.*", rest.alias("_rest"))
-    new = {"text": F.coalesce("_rest", "text")}
+    cut = joined.select(F.struct("d.*").alias("own"), rest.alias("rest"))
+    new = {"text": F.coalesce("rest", "own.text")}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(F.col("_rest").isNull(), F.col("n_chars")).otherwise(F.length("_rest"))
-    return cut.select(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+        new["n_chars"] = F.when(F.col("rest").isNull(), F.col("own.n_chars")).otherwise(F.length("rest"))
+    return cut.select(*[new.get(c, F.col("own")[c]).alias(c) for c in docs.columns])
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -188,6 +188,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     length.  Ranks come from small buckets of each length and the counts of the
     buckets before, so a length that many documents share is spread out.  Rows
     whose length is null, below one or above ``capacity`` get no slot (nulls).
+    Other columns stay; earlier ones named like the two new ones are replaced.
     """
     spark = pieces.sparkSession
     counts = pieces.groupBy("length").count().where(F.col("length").between(1, capacity)).collect()
@@ -196,14 +197,16 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         runs, "length long, first_rank long, end_rank long, first_sequence long, per_sequence long, at long"
     )
     buckets = isqrt(sum(r["count"] for r in counts)) + 1
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
+    # The pieces' own columns travel in a struct, so no name of theirs can clash.
+    own_columns = F.struct(*[F.col(f"`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset")])
+    dealt = pieces.select(own_columns.alias("row"), "doc_id", "piece", "length", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)).alias("bucket"))
     before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         dealt.groupBy("length", "bucket").count().select("length", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
     )
     own = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("doc_id", "piece")) - 1
     ranked = dealt.withColumn("own", own).join(offsets, ["length", "bucket"], "left").withColumn("rank", F.col("own") + F.col("before"))
-    r, p = ranked.alias("r"), plan.alias("p")
+    r, p = ranked.alias("r"), F.broadcast(plan).alias("p")
     slot = F.col("r.rank") - F.col("p.first_rank")
     joined = r.join(
         p,
@@ -213,7 +216,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         "left",
     )
     return joined.select(
-        *[F.col(f"r.{c}") for c in pieces.columns],
+        "r.row.*",
         (F.col("p.first_sequence") + F.floor(slot / F.col("p.per_sequence"))).alias("sequence_id"),
         (F.col("p.at") + slot % F.col("p.per_sequence") * F.col("r.length")).alias("offset"),
     )

@@ -12,12 +12,17 @@ from billsieve.llm.vector_blocks import BLOCK_ROWS, SHARD_ROWS, best, packed, pa
 #: Pivots of a shard, and how many of the nearest represent a vector.
 PIVOTS = 128
 NEAREST = 64
-#: Share of a shard that is reranked by exact inner product.
-RERANKED = 0.25
+#: Vectors of a shard that are reranked by exact inner product.
+RERANKED = 768
 
 
 class PermutationIndex:
-    """Vectors as ordered lists of their nearest pivots, posted in one inverted file per pivot."""
+    """Vectors as ordered lists of their nearest pivots, posted in one inverted file per pivot.
+
+    A pivot's file holds the place at which each vector lists it.  As a vector
+    lists half of the pivots, a file covers all rows in order, those that don't
+    list the pivot at the place behind the last; whole files then add up at once.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
@@ -25,11 +30,10 @@ class PermutationIndex:
         chosen = np.sort(firsts)[np.linspace(0, len(firsts) - 1, min(PIVOTS, len(firsts))).astype(int)]
         self.pivots = vectors[chosen] / np.linalg.norm(vectors[chosen], axis=1, keepdims=True)
         self.length = min(NEAREST, len(chosen))
-        near = self.nearest(vectors)
-        order = np.argsort(near, axis=None, kind="stable")
-        self.rows, self.places = np.divmod(order, self.length)
-        self.ends = np.searchsorted(near.ravel()[order], np.arange(len(chosen) + 1))
-        self.reranked = int(np.ceil(RERANKED * len(ids)))
+        self.places = np.arange(self.length, dtype=np.int16)
+        files = np.full((len(ids), len(chosen)), self.length, np.int16)
+        np.put_along_axis(files, self.nearest(vectors), self.places[None], axis=1)
+        self.files = np.ascontiguousarray(files.T)
 
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
         """The nearest pivots of each vector, nearest first."""
@@ -39,13 +43,12 @@ class PermutationIndex:
         """The ``k`` largest inner products among the vectors whose pivot order is closest to the query's.
 
         The footrule distance of two lists, with absent pivots placed at the
-        end, falls by twice (length - later place) for every pivot they share.
+        end, rises with the sum of the later place of each pivot that the query lists.
         """
-        files = [(place, slice(*self.ends[p : p + 2])) for place, p in enumerate(self.nearest(query[None])[0])]
-        rows = np.concatenate([self.rows[f] for _, f in files])
-        gain = np.concatenate([self.length - np.maximum(self.places[f], place) for place, f in files])
-        shared = np.bincount(rows, gain, len(self.ids))
-        near = np.argsort(-shared, kind="stable")[: max(self.reranked, k + 1)]
+        files = self.files[self.nearest(query[None])[0]]
+        distance = np.maximum(files, self.places[:, None], out=files).sum(axis=0, dtype=np.int16)
+        count = max(RERANKED, k + 1)
+        near = np.argpartition(distance, count)[:count] if count < len(distance) else np.arange(len(distance))
         near = near[self.ids[near] != own_id]
         scores = self.vectors[near] @ query
         keep = np.lexsort((self.ids[near], -scores))[:k]

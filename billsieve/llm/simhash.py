@@ -8,7 +8,7 @@ from itertools import starmap
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billsieve.llm.common import read_table, stored, text_groups
@@ -45,14 +45,16 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, fp)`` of every row; ``fp`` is the fingerprint as a signed long."""
+    """``(doc_id, version, fp)`` of every row: the text's own hash (rows may share an id) and its fingerprint as a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_groups(batches):
             fps = np.array([fingerprint(t, shingle_words) for t in part.column("text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("version"), pa.array(fps.view(np.int64))], ["doc_id", "version", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, fp long")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text").mapInArrow(
+        run, "doc_id long, version long, fp long"
+    )
 
 
 def _signed(mask: int) -> int:
@@ -89,6 +91,20 @@ def near_links(fps: DataFrame, max_bits: int = 2) -> DataFrame:
     )
 
 
+def grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``(doc_id, version, fp, first)``: every row with the first document of its near-duplicate group.
+
+    ``first`` is ``(missing, doc_id, version)``: the smallest ``doc_id``, then
+    text hash, those without an id last.
+    """
+    fps = stored(fingerprints(docs, shingle_words), "fingerprints")
+    document = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "version")
+    reps = stored(fps.groupBy("fp").agg(F.min(document).alias("rep")), "distinct-fingerprints")
+    roots = components(near_links(reps, max_bits))
+    groups = reps.join(roots, reps["rep"] == roots["node"], "left").select("fp", F.coalesce("root", "rep").alias("first"))
+    return fps.join(groups, "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``: every row of ``docs (doc_id, text)`` with its near-duplicate group.
 
@@ -96,20 +112,29 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     linked; ``component_id`` is the smallest ``doc_id`` reachable over links,
     the document's own included.  Copies share a fingerprint and are handled
     once.  Null and empty texts have fingerprint zero and link like any other;
-    repeated rows stay repeated; a null ``doc_id`` keeps a null component
-    unless another document shares its fingerprint.  Other columns are ignored.
+    repeated rows stay repeated; ``component_id`` is null only where no document
+    of the group has an id.  Other columns are ignored.
     """
-    fps = stored(fingerprints(docs, shingle_words), "fingerprints")
-    reps = stored(fps.groupBy("fp").agg(F.min("doc_id").alias("rep")), "distinct-fingerprints")
-    roots = components(near_links(reps.where("rep is not null"), max_bits))
-    groups = reps.join(roots, reps["rep"] == roots["node"], "left").select(
-        "fp", F.coalesce("root", "rep").alias("component_id")
-    )
-    return fps.join(groups, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+    return grouped(docs, shingle_words, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id")
     )
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group, with all its columns: the document with the smallest ``doc_id``.
+
+    Different texts that share an id are documents of their own, and so are
+    texts without an id; repeated rows of one document count as one.
+    """
+    firsts = stored(grouped(docs, shingle_words, max_bits).select("first.doc_id", "first.version").distinct(), "kept-documents")
+    key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), F.col("doc_id").isNull()]
+    named = lambda df, version: df.withColumns({"id": key[0], "missing": key[1], "version": version}).select("id", "missing", "version")
+    rows = docs.select(F.struct("*").alias("row"), key[0].alias("id"), key[1].alias("missing"), F.xxhash64("text").alias("version"))
+    same = Window.partitionBy("id", "missing", "version").orderBy(F.lit(1))
+    found = rows.join(named(firsts, F.col("version")), ["id", "missing", "version"], "left_semi")
+    return found.withColumn("copy", F.row_number().over(same)).where("copy = 1").select("row.*")
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, two bits."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))

@@ -147,9 +147,7 @@ def fit(rows: Iterable[tuple[str, int]]) -> Classifier:
         return Classifier({}, 0.0)
     texts, toxic = text_features(labelled), np.array(list(labelled.values()), float)
     voters = choose_voters(texts, toxic)
-    if not voters:
-        return fit_linear(texts, toxic)
-    votes = np.array([[float(v in t) for v in voters] for t in texts])
+    votes = np.array([[float(v in t) for v in voters] for t in texts]).reshape(len(texts), len(voters))
     return fit_linear(texts, label_model(votes, toxic))
 
 
@@ -167,21 +165,33 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> list[tuple[str, int]]
     return [(text, toxic) for _, text, toxic in rows]
 
 
+class Scorer:
+    """Applies a classifier to texts; remembers the weights of tokens seen by this task."""
+
+    def __init__(self, model: Classifier):
+        self.model = model
+        self.memo: dict[str, float] = {}
+
+    def scores(self, texts: list[str | None]) -> np.ndarray:
+        """The chance that each text is toxic; null and empty texts score as texts without words."""
+        if len(self.memo) > MEMO_WORDS:
+            self.memo = {}
+        logits = []
+        for text in texts:
+            tokens = set((text or "").split())
+            for token in tokens.difference(self.memo):
+                self.memo[token] = self.model.token_weight(token)
+            logits.append(self.model.bias + sum(sorted(map(self.memo.__getitem__, tokens))))
+        return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
+
+
 def toxicity_scores(docs: DataFrame, model: Classifier) -> DataFrame:
-    """``(doc_id, score, predicted)`` of every row, from its whole text; null and empty texts score as texts without words."""
+    """``(doc_id, score, predicted)`` of every row, from its whole text; repeated rows score alike, each on its own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo: dict[str, float] = {}
+        scorer = Scorer(model)
         for part in text_groups(batches):
-            if len(memo) > MEMO_WORDS:
-                memo = {}
-            logits = []
-            for text in part.column("text").to_pylist():
-                tokens = set((text or "").split())
-                for token in tokens.difference(memo):
-                    memo[token] = model.token_weight(token)
-                logits.append(model.bias + sum(sorted(map(memo.__getitem__, tokens))))
-            score = 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
+            score = scorer.scores(part.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(score), pa.array((score >= 0.5).astype(np.int32))],
                 ["doc_id", "score", "predicted"],

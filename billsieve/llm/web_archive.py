@@ -229,7 +229,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
             columns = zip(*rows, strict=True) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-    return archives.repartition("archive").mapInArrow(
+    # A given number of partitions keeps a task for each archive; their few small rows would otherwise go to one.
+    return archives.repartition(max(1, archives.count())).mapInArrow(
         run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
     )
 
