@@ -11,30 +11,26 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from billsieve.llm import language, line_chunks, packing, simhash, toxicity
-from billsieve.llm.common import read_table, stored
-
-#: Least share of a document's words that its language must have.
-LEAST_LANGUAGE_SHARE = 0.4
-
-
-def _kept(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``wanted``, with their own columns; rows without an id go."""
-    return docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+from billsieve.llm.common import kept, read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents written mainly in one of the languages that the corpus' ``lang`` values teach."""
-    found = language.document_languages(docs, language.fitted(docs))
-    return _kept(docs, found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SHARE)))
+    """Documents written in the languages that the corpus' ``lang`` values teach, in one or in a mix of them."""
+    field = language.fitted(docs)
+    return kept(docs, lambda: language.Labeller(field).known_texts)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
-    scores = toxicity.toxicity_scores(docs, toxicity.fitted(spark, tables_dir))
-    return _kept(docs, scores.where("predicted = 0"))
+    model = toxicity.fitted(spark, tables_dir)
+
+    def judge():
+        scorer = toxicity.Scorer(model)
+        return lambda texts: scorer.scores(texts) < 0.5
+
+    return kept(docs, judge)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,8 +40,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group; repeated rows of it count as one."""
-    groups = simhash.near_duplicates(docs)
-    return _kept(docs, groups.where("doc_id = component_id")).dropDuplicates(["doc_id"])
+    return simhash.without_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
