@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +34,9 @@ BEGINNINGS = (3, 4, 5, 6, 7)
 FEATURES = 2_000
 FEATURE_TEXTS = 5
 FEATURE_LIFT = 4.0
+#: Words that a task, and the fit on the driver, remember at a time.
 MEMO_WORDS = 500_000
+FIT_MEMO_WORDS = 50_000
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -45,10 +46,36 @@ def word_features(token: str) -> frozenset[str]:
     return frozenset(f for w in LETTERS.findall(token.lower()) for f in (w, *(f"{w[:n]}*" for n in BEGINNINGS if len(w) >= n)))
 
 
-def text_features(texts: Iterable[str]) -> list[Counter[str]]:
-    """How many distinct tokens of each text have each feature."""
-    features = cache(word_features)
-    return [Counter(f for token in set(text.split()) for f in features(token)) for text in texts]
+@dataclass(frozen=True)
+class Features:
+    """Which text has which feature, in how many distinct tokens: one array entry each, by text, then feature."""
+
+    names: list[str]
+    n_texts: int
+    text: np.ndarray
+    feature: np.ndarray
+    tokens: np.ndarray
+
+    def counts(self, weights: np.ndarray | None = None) -> np.ndarray:
+        """Per feature the number of texts that have it, or the sum of these texts' ``weights``."""
+        return np.bincount(self.feature, None if weights is None else weights[self.text], len(self.names))
+
+
+def text_features(texts: Iterable[str]) -> Features:
+    """The features of many texts, held as numbers."""
+    numbers, known, found = {}, {}, []
+    for text in texts:
+        own = []
+        if len(known) > FIT_MEMO_WORDS:
+            known = {}
+        for token in set(text.split()):
+            if token not in known:
+                known[token] = array("i", [numbers.setdefault(f, len(numbers)) for f in sorted(word_features(token))])
+            own.append(np.frombuffer(known[token], np.int32))
+        found.append(np.unique(np.concatenate(own), return_counts=True) if own else (np.zeros(0, np.int32), np.zeros(0, np.int64)))
+    owner = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f, _ in found])
+    features, tokens = (np.concatenate([np.zeros(0, np.int32), *(x[i].astype(np.int32) for x in found)]) for i in (0, 1))
+    return Features(list(numbers), len(found), owner, features, tokens)
 
 
 @dataclass(frozen=True)
@@ -62,20 +89,16 @@ class Classifier:
         return sum(self.weights.get(f, 0.0) for f in word_features(token))
 
 
-def choose_voters(texts: list[Counter[str]], toxic: np.ndarray) -> list[str]:
+def choose_voters(texts: Features, toxic: np.ndarray) -> list[int]:
     """Word and word-beginning voters: features that mark mostly toxic texts in the labelled sample.
 
     Of features that occur in exactly the same texts, one votes.
     """
-    seen, hits, places = Counter(), Counter(), Counter()
-    for i, (features, y) in enumerate(zip(texts, toxic, strict=True)):
-        seen.update(features.keys())
-        places.update(dict.fromkeys(features, hash((i, 0.5))))
-        if y:
-            hits.update(features.keys())
-    right = {f: hits[f] / (seen[f] + 1) for f in hits if seen[f] >= VOTER_TEXTS}
-    good = sorted((f for f, p in right.items() if p >= VOTER_PRECISION), key=lambda f: (-hits[f], f))
-    return list({places[f]: f for f in reversed(good)}.values())[::-1][:VOTERS]
+    seen, hits = texts.counts(), texts.counts(toxic)
+    places = texts.counts(np.random.default_rng(0).random(texts.n_texts))
+    good = np.flatnonzero((seen >= VOTER_TEXTS) & (hits >= VOTER_PRECISION * (seen + 1)))
+    best = sorted(good.tolist(), key=lambda f: (-hits[f], texts.names[f]))
+    return list({places[f]: f for f in reversed(best)}.values())[::-1][:VOTERS]
 
 
 def label_model(votes: np.ndarray, annotated: np.ndarray, rounds: int = 25) -> np.ndarray:
@@ -108,32 +131,29 @@ def label_model(votes: np.ndarray, annotated: np.ndarray, rounds: int = 25) -> n
     return chance
 
 
-def fit_linear(texts: list[Counter[str]], target: np.ndarray, steps: int = 200) -> Classifier:
+def fit_linear(texts: Features, target: np.ndarray, steps: int = 200) -> Classifier:
     """Logistic regression on soft labels by gradient descent with adaptive steps."""
-    mass, seen = Counter(), Counter()
-    for features, y in zip(texts, target.tolist(), strict=True):
-        seen.update(features.keys())
-        for f in features if y > 0.5 else ():
-            mass[f] += y
+    seen, mass = texts.counts(), texts.counts(np.where(target > 0.5, target, 0.0))
     base = target.mean()
     spread = np.sqrt(base * (1 - base)) + 1e-9
-    lift = {f: abs(mass[f] - base * n) / np.sqrt(n) / spread for f, n in seen.items() if n >= FEATURE_TEXTS}
-    lift = {f: x for f, x in lift.items() if x >= FEATURE_LIFT}
-    chosen = {f: i for i, f in enumerate(sorted(lift, key=lambda f: (-lift[f], f))[:FEATURES])}
-    own = [[(chosen[f], n) for f, n in features.items() if f in chosen] for features in texts]
-    if not any(own):
+    lift = np.abs(mass - base * seen) / np.sqrt(np.maximum(seen, 1)) / spread
+    strong = np.flatnonzero((seen >= FEATURE_TEXTS) & (lift >= FEATURE_LIFT)).tolist()
+    chosen = sorted(strong, key=lambda f: (-lift[f], texts.names[f]))[:FEATURES]
+    if not chosen:
         return Classifier({}, float(np.log((base + 1e-3) / (1 - base + 1e-3))))
-    rows = np.repeat(np.arange(len(own)), [len(x) for x in own])
-    columns, values = np.array([cell for x in own for cell in x]).T
+    column = np.full(len(texts.names), -1)
+    column[chosen] = np.arange(len(chosen))
+    used = column[texts.feature] >= 0
+    rows, columns, values = texts.text[used], column[texts.feature[used]], texts.tokens[used]
     weights, first, second = (np.zeros(len(chosen) + 1) for _ in range(3))
     for step in range(1, steps + 1):
-        logit = np.bincount(rows, values * weights[columns], len(texts)) + weights[-1]
-        error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - target) / len(texts)
+        logit = np.bincount(rows, values * weights[columns], texts.n_texts) + weights[-1]
+        error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - target) / texts.n_texts
         slope = np.append(np.bincount(columns, values * error[rows], len(chosen)), error.sum())
         slope[:-1] += 1e-4 * weights[:-1]
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         weights -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    return Classifier({f: float(weights[i]) for f, i in chosen.items()}, float(weights[-1]))
+    return Classifier({texts.names[f]: float(w) for f, w in zip(chosen, weights[:-1], strict=True)}, float(weights[-1]))
 
 
 def fit(rows: Iterable[tuple[str, int]]) -> Classifier:
@@ -147,7 +167,9 @@ def fit(rows: Iterable[tuple[str, int]]) -> Classifier:
         return Classifier({}, 0.0)
     texts, toxic = text_features(labelled), np.array(list(labelled.values()), float)
     voters = choose_voters(texts, toxic)
-    votes = np.array([[float(v in t) for v in voters] for t in texts]).reshape(len(texts), len(voters))
+    votes = np.zeros((texts.n_texts, len(voters)))
+    for i, voter in enumerate(voters):
+        votes[texts.text[texts.feature == voter], i] = 1
     return fit_linear(texts, label_model(votes, toxic))
 
 

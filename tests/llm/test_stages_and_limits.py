@@ -61,6 +61,17 @@ def test_label_model_runs_without_voters():
     assert marks[0] > 0.5 > marks[1]
 
 
+def test_voters_overrule_a_wrong_mark():
+    """Twenty toxic texts each get three of six independent votes; one of them is deliberately marked clean, and one clean text toxic."""
+    votes = np.zeros((300, 6))
+    for i in range(20):
+        votes[i, [i % 6, (i + 1 + i // 6) % 6, (i + 3) % 6]] = 1
+    marks = np.arange(300) < 20.0
+    marks[3], marks[200] = False, True
+    found = toxicity.label_model(votes, marks.astype(float))
+    assert found[3] > 0.5 and found[:20].min() > 0.5 and np.delete(found[20:], 180).max() < 0.1
+
+
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     # Made-up rows: null ids and texts, repeated rows, different texts under one id, columns named like those of the operators.
