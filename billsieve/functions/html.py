@@ -13,28 +13,32 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billsieve.functions.text import clean_or_null, clean_text, decode_entities
+from billsieve.functions.text import QUOTED, TAG_REST, clean_or_null, clean_text, decode_entities
 
 # Comments, scripts and styles carry no markup; decoy cards hide in them.
 NON_MARKUP = r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script\s*>|$)|<style\b.*?(?:</style\s*>|$)"
 
 
+def up_to_attribute(name: str) -> str:
+    """From a tag's name up to the value of its first attribute ``name``; quoted values are skipped as a whole."""
+    return r"(?:[^>\"'\s]++|\s(?!" + name + r"\s*=)|" + QUOTED + r"|[\"'])*+\s" + name + r"\s*=\s*"
+
+
 def class_token(token: str) -> str:
     """Look-ahead, used right after a tag name, for a ``class`` holding ``token`` as a whole token."""
     t = r"(?<![\w-])" + re.escape(token) + r"(?![\w-])"
-    return (
-        r"(?=[^>]*?\sclass\s*=\s*(?:\"[^\"]*?" + t + r"[^\"]*\"|'[^']*?" + t + r"[^']*'|" + t + r"(?=[\s>/])))"
-    )
+    value = r"(?:\"[^\"]*?" + t + r"[^\"]*\"|'[^']*?" + t + r"[^']*'|" + t + r"(?=[\s>/]))"
+    return "(?=" + up_to_attribute("class") + value + ")"
 
 
 def id_matching(pattern: str) -> str:
     """Look-ahead, used right after a tag name, for an ``id`` whose whole value matches ``pattern``."""
-    return r"(?=[^>]*?\sid\s*=\s*(?:\"" + pattern + r"\"|'" + pattern + r"'|" + pattern + r"(?=[\s>/])))"
+    return "(?=" + up_to_attribute("id") + r"(?:\"" + pattern + r"\"|'" + pattern + r"'|" + pattern + r"(?=[\s>/])))"
 
 
 def start_tag_with(*lookaheads: str, tag: str = r"[A-Za-z][A-Za-z0-9]*") -> str:
     """Pattern of a start tag named ``tag`` that satisfies every look-ahead."""
-    return r"<(" + tag + r")\b" + "".join(lookaheads) + r"[^>]*>"
+    return r"<(" + tag + r")\b" + "".join(lookaheads) + TAG_REST + ">"
 
 
 def first_element_inner(col: Column, *lookaheads: str, tag: str = r"[A-Za-z][A-Za-z0-9]*") -> Column:
@@ -47,7 +51,7 @@ def first_element_inner(col: Column, *lookaheads: str, tag: str = r"[A-Za-z][A-Z
     pattern = start + r"(.*?)</\1\s*>"
 
     def build(element: Column) -> Column:
-        nested = element.rlike(r"(?is)^<([A-Za-z][A-Za-z0-9]*)\b[^>]*>.*<\1[\s>/]")
+        nested = element.rlike(r"(?is)^<([A-Za-z][A-Za-z0-9]*)\b" + TAG_REST + r">.*<\1[\s>/]")
         rest = F.regexp_substr(col, F.lit(r"(?is)" + start + r".*$"))
         return F.when(nested, balanced_inner(rest)).otherwise(F.regexp_extract(element, r"(?is)^" + pattern, 2))
 
@@ -59,7 +63,7 @@ def balanced_inner(rest: Column) -> Column:
 
     def build(text: Column) -> Column:
         outer = let(tag_boundaries(text), lambda pieces: element_html(text, pieces, matching_close(pieces)))
-        return F.regexp_replace(outer, r"(?s)^<[^>]*>|</[A-Za-z][A-Za-z0-9]*\s*>$", "")
+        return F.regexp_replace(outer, "(?s)^<" + TAG_REST + r">|</[A-Za-z][A-Za-z0-9]*\s*>$", "")
 
     return let(rest, build)
 
@@ -77,7 +81,7 @@ def first_start_tag(col: Column, *lookaheads: str) -> Column:
 def attribute(tag_col: Column, name: str) -> Column:
     """Value of attribute ``name`` in a start tag (entities decoded), ``NULL`` when absent."""
     n = re.escape(name)
-    pattern = r"(?is)^<[A-Za-z][A-Za-z0-9]*(?:\s+[^>]*?)?\s" + n + r"\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))"
+    pattern = r"(?is)^<[A-Za-z][A-Za-z0-9]*" + up_to_attribute(n) + r"(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))"
     found = F.regexp_extract(tag_col, pattern, 0)
     value = F.concat(
         F.regexp_extract(tag_col, pattern, 1),
@@ -117,7 +121,7 @@ def matching_close(pieces: Column) -> Column:
     def step(acc: Column, piece: Column) -> Column:
         delta = (
             F.when(piece.startswith("</"), F.lit(-1))
-            .when(piece.rlike(r"^<[^>]*/\s*>"), F.lit(0))
+            .when(piece.rlike("^<" + TAG_REST + "(?<=/)>"), F.lit(0))
             .when(piece.startswith("<"), F.lit(1))
             .otherwise(F.lit(0))
         )
@@ -159,12 +163,12 @@ def table_rows(table_inner: Column) -> Column:
     Each element is ``struct(is_header, cells)``: a row made of ``th`` cells is
     a header row, any row with a ``td`` is a data row.
     """
-    rows = F.regexp_extract_all(table_inner, F.lit(r"(?is)<tr\b[^>]*>(.*?)(?:</tr\s*>|(?=<tr\b)|$)"), 1)
+    rows = F.regexp_extract_all(table_inner, F.lit(r"(?is)<tr\b" + TAG_REST + r">(.*?)(?:</tr\s*>|(?=<tr\b)|$)"), 1)
     return F.transform(
         F.coalesce(rows, F.array().cast("array<string>")),
         lambda r: F.struct(
             (~r.rlike(r"(?is)<td\b")).alias("is_header"),
-            F.regexp_extract_all(r, F.lit(r"(?is)<t[dh]\b[^>]*>(.*?)(?:</t[dh]\s*>|(?=<t[dh]\b)|$)"), 1).alias("cells"),
+            F.regexp_extract_all(r, F.lit(r"(?is)<t[dh]\b" + TAG_REST + r">(.*?)(?:</t[dh]\s*>|(?=<t[dh]\b)|$)"), 1).alias("cells"),
         ),
     )
 

@@ -9,18 +9,25 @@ entity reference, which decodes every entity exactly once (``&amp;lt;`` reads
 
 from __future__ import annotations
 
+import json
 from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from billsieve.functions.memo import memo_column
+
 # Letters folded for accent-insensitive matching: lower case, then these
 # accented vowels read as plain vowels.  The letter ñ is kept.
 FOLD_FROM = "áéíóúü"
 FOLD_TO = "aeiouu"
 
+# A quoted attribute value, and the rest of a tag up to its end; a ">" in quotes does not end it.
+QUOTED = r"\"[^\"]*+\"|'[^']*+'"
+TAG_REST = r"(?:[^>\"']++|" + QUOTED + r"|[\"'])*+"
+
 # A tag, comment or declaration: anything that starts like markup.
-TAG_PATTERN = r"<[A-Za-z/!?][^>]*>"
+TAG_PATTERN = r"<[A-Za-z/!?]" + TAG_REST + ">"
 
 # One entity reference at the start of a chunk that followed an ``&``.
 _ENTITY_HEAD = r"^(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]{1,31});"
@@ -31,25 +38,21 @@ CONTROL_CODES = "".join(map(chr, _LOW))
 WINDOWS_CHARACTERS = bytes(_LOW).decode("cp1252")
 
 
-_ENTITY_MAP: dict[int, Column] = {}
+def _entity_names() -> str:
+    """All named references as one JSON object, those of HTML 4 first: they are the common ones, and lookups go in order."""
+    names = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
+    return json.dumps(dict(sorted(names.items(), key=lambda item: item[0] not in name2codepoint)))
 
 
-def _named_entity(ref: Column) -> Column:
-    """The character of a named reference, ``NULL`` for unknown names.
+@memo_column
+def _named_entities() -> Column:
+    # One literal, however many names: planning handles few nodes.
+    return F.from_json(F.lit(_entity_names()), "map<string,string>")
 
-    Known are all names of HTML 4, and those that HTML 5 adds for punctuation
-    and Latin letters; its two thousand others, mostly mathematical signs, would
-    weigh on every expression that cleans text.
-    """
-    from pyspark import SparkContext
-
-    key = id(SparkContext._active_spark_context)
-    if key not in _ENTITY_MAP:
-        names = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
-        known = {name: text for name, text in names.items() if name in name2codepoint or text < "\u0180"}
-        _ENTITY_MAP.clear()
-        _ENTITY_MAP[key] = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
-    return F.try_element_at(_ENTITY_MAP[key], ref)
+
+def _named_entity(ref: Column) -> Column:
+    """The character of a named reference, ``NULL`` for unknown names."""
+    return F.try_element_at(_named_entities(), ref)
 
 
 def _numeric_entity(ref: Column) -> Column:

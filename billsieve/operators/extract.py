@@ -24,7 +24,7 @@ from billsieve.functions.html import (
     table_grid,
 )
 from billsieve.functions.memo import memo_column
-from billsieve.functions.text import clean_or_null, clean_text
+from billsieve.functions.text import TAG_REST, clean_or_null, clean_text
 
 CARD = "card_html"
 CARD_KEYS = ["capture_id", "card_pos"]
@@ -63,7 +63,7 @@ def link(card: Column | str = CARD, markup: Markup = MARKUP) -> Column:
 def metadata_spans(card: Column | str = CARD, markup: Markup = MARKUP) -> Column:
     """Raw inner HTML of each ``span`` of the card's first metadata block."""
     block = first_element_inner(_c(card), class_token(markup.metadata_class))
-    spans = F.regexp_extract_all(block, F.lit(r"(?is)<span\b[^>]*>(.*?)</span\s*>"), 1)
+    spans = F.regexp_extract_all(block, F.lit(r"(?is)<span\b" + TAG_REST + r">(.*?)</span\s*>"), 1)
     return F.coalesce(spans, F.array().cast("array<string>"))
 
 
@@ -74,7 +74,7 @@ def metadata_entries(card: Column | str = CARD, markup: Markup = MARKUP) -> Colu
     The label is the clean text of a span's first child element with one
     trailing colon removed; the value is the clean text of the rest.
     """
-    pattern = r"(?is)^(.*?)<([A-Za-z][A-Za-z0-9]*)\b[^>]*>(.*?)</\2\s*>(.*)$"
+    pattern = r"(?is)^(.*?)<([A-Za-z][A-Za-z0-9]*)\b" + TAG_REST + r">(.*?)</\2\s*>(.*)$"
 
     def entry(span: Column) -> Column:
         has_child = span.rlike(pattern)

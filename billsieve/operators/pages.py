@@ -24,7 +24,7 @@ from billsieve.functions.html import (
     tag_boundaries,
 )
 from billsieve.functions.memo import memo_column
-from billsieve.functions.text import clean_text
+from billsieve.functions.text import TAG_REST, clean_text
 from billsieve.session import spread
 
 PAGE_KEYS = ["capture_id", "crawl_id", "search_id", "kw_pos", "keyword", "page_no", "fetched_at"]
@@ -69,9 +69,9 @@ def _page_expr(markup: Markup, which: str) -> Column:
     if which == "split":
         return split_before(F.col("_markup"), markup.card_class)
     if which == "is_error":
-        main = r"(?is)<[A-Za-z][A-Za-z0-9]*\b" + id_matching(markup.error_container_id) + r"[^>]*>.*$"
+        main = r"(?is)<[A-Za-z][A-Za-z0-9]*\b" + id_matching(markup.error_container_id) + TAG_REST + ">.*$"
         in_main = balanced_inner(F.regexp_substr(F.get(F.col("_split"), 0), F.lit(main)))
-        h4_texts = F.regexp_extract_all(in_main, F.lit(r"(?is)<h4\b[^>]*>(.*?)</h4\s*>"), 1)
+        h4_texts = F.regexp_extract_all(in_main, F.lit(r"(?is)<h4\b" + TAG_REST + r">(.*?)</h4\s*>"), 1)
         return F.coalesce(F.exists(h4_texts, lambda t: clean_text(t) == markup.error_text), F.lit(False))
     if which == "n_pages":
         paginator = clean_text(first_element_inner(F.col("_markup"), class_token(markup.paginator_class)))

@@ -70,10 +70,10 @@ def validate_documents(store_files: DataFrame) -> DataFrame:
     """
     # A repeated key is odd but readable; without this setting it would make the document unreadable.
     store_files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # In brackets, text after the object makes the whole unreadable or a second element.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("content"), F.lit("]")))
-    alone = F.try_variant_get(F.col("_listed"), "$[1]", "variant").isNull()
-    doc = F.when(alone, F.try_variant_get(F.col("_listed"), "$[0]", "variant"))
+    # Only one whole value stands both in brackets and behind a key: text after it would break one of them.
+    wrapped = lambda before, after: F.try_parse_json(F.concat(F.lit(before), F.col("content"), F.lit(after)))
+    whole = F.try_variant_get(F.col("_listed"), "$[1]", "variant").isNull() & wrapped('{"d":', "}").isNotNull()
+    doc = F.when(whole, F.try_variant_get(F.col("_listed"), "$[0]", "variant"))
     is_object = F.coalesce(_json_type(F.col("_doc")).startswith("OBJECT"), F.lit(False))
     exp_value = F.try_variant_get(F.col("_doc"), "$.exp", "string")
     exp_is_string = F.coalesce(
@@ -86,7 +86,7 @@ def validate_documents(store_files: DataFrame) -> DataFrame:
         .when(~good_exp, F.lit("no_exp"))
     )
     return (
-        store_files.withColumn("_listed", listed)
+        store_files.withColumn("_listed", wrapped("[", "]"))
         .withColumn("_doc", doc)
         .drop("_listed")
         .withColumn("reason", reason)

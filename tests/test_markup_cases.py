@@ -172,3 +172,36 @@ def test_keyword_lists(spark):
     params = spark.createDataFrame(rows, "search_id long, row_no int, name string, value string")
     got = sorted(tuple(r) for r in explode_keywords(load_search_specs(params)).collect())
     assert got == [(1, 0, "a"), (1, 1, "b"), (2, 0, ""), (3, 0, "x")]
+
+
+def test_a_quoted_end_of_tag_ends_no_tag(spark):
+    """Made-up attributes that hold ">", a lone quote, or the card class outside of ``class``."""
+    body = '<a title="1 > 0" class="btn btn-info" href="/x?a>b">ver</a><div data-a=\'class="detalle-proyecto"\'>y</div>'
+    html = page(card("1-D-2020", body).replace("<div class=", '<div data-q="a>b" class=', 1), card("2-D-2020", "<p lang=es'>z</p>"))
+    cards = page_cards(pages_df(spark, [html]))
+    got = fields(spark, [html])
+    assert [(r.exp, r.link) for r in got] == [("1-D-2020", "/x?a>b"), ("2-D-2020", None)]
+    texts = [r.text for r in X.extract_clean_text(cards).orderBy("card_pos").collect()]
+    assert texts[0].endswith("Un título ver y") and texts[1].endswith("Un título z")
+
+
+def test_every_entity_name_is_decoded(spark):
+    from html import unescape
+    from html.entities import html5
+
+    from billsieve.functions.text import decode_entities
+
+    names = [(f"&{n}" if n.endswith(";") else f"&{n};",) for n in html5 if n.endswith(";")] + [("&nosuch;",), ("&amp;lt;",)]
+    got = spark.createDataFrame(names, "t string").select("t", decode_entities("t").alias("d")).collect()
+    assert len(got) > 2_100 and all(r.d == unescape(r.t) for r in got if r.t != "&nosuch;")
+
+
+def test_only_one_json_object_is_readable(spark):
+    from billsieve.sources.store import validate_store
+
+    # Made-up damage after, before and inside a document.
+    good = '{"exp":"2-D-2020","exp":"2-D-2020"}'
+    texts = [good, f" {good}\n", good + "] basura", good + "}", good + ",1", good + "} basura {", good + good, "[" + good + "]", good[:-1], '"x"', "null", " "]
+    files = spark.createDataFrame([(f"{i:02d}", dt.datetime(2020, 1, 1), t) for i, t in enumerate(texts)], "file_name string, written_at timestamp, content string")
+    got = [r.reason for r in validate_store(files).orderBy("file_name").collect()]
+    assert got == [None, None, *["not_json"] * 9, "empty"]
