@@ -67,7 +67,7 @@ def ball(radius: int) -> list[int]:
 
 
 def near_links(fps: DataFrame, max_bits: int = 2) -> DataFrame:
-    """Links ``(a, b)`` that join all distinct fingerprints ``(fp, rep)`` at ``max_bits`` (0 to 2) or fewer differing bits.
+    """Links ``(a, b)`` that join all distinct fingerprints ``(fp)`` at ``max_bits`` (0 to 2) or fewer differing bits.
 
     Each fingerprint is entered under itself and under every value one bit
     away.  Two fingerprints that differ in two bits meet where each has one of
@@ -79,16 +79,11 @@ def near_links(fps: DataFrame, max_bits: int = 2) -> DataFrame:
     if max_bits not in (0, 1, 2):
         raise ValueError("max_bits must be 0, 1 or 2")
     balls = F.array(*[F.lit(x).cast("long") for x in ball(max_bits)])
-    entries = fps.select("rep", "fp", F.explode(balls).alias("flip")).select(
-        F.col("fp").bitwiseXOR(F.col("flip")).alias("address"),
-        F.struct((F.col("flip") != 0).alias("moved"), "rep", "fp").alias("entry"),
-    )
-    met = entries.groupBy("address").agg(F.collect_list("entry").alias("met")).where(F.size("met") > 1)
-    pairs = met.select(F.array_min("met").alias("x"), F.explode("met").alias("y"))
-    distance = F.bit_count(F.col("x.fp").bitwiseXOR(F.col("y.fp")))
-    return pairs.where((distance <= max_bits) & (F.col("x.rep") != F.col("y.rep"))).select(
-        F.col("x.rep").alias("a"), F.col("y.rep").alias("b")
+    entries = fps.select("fp", F.explode(balls).alias("flip")).select(
+        F.col("fp").bitwiseXOR(F.col("flip")).alias("address"), F.struct((F.col("flip") != 0).alias("moved"), "fp").alias("entry")
     )
+    met = entries.select(F.min("entry").over(Window.partitionBy("address"))["fp"].alias("a"), F.col("entry.fp").alias("b"))
+    return met.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
 
 
 def grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
@@ -100,9 +95,10 @@ def grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     fps = stored(fingerprints(docs, shingle_words), "fingerprints")
     document = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "version")
     reps = stored(fps.groupBy("fp").agg(F.min(document).alias("rep")), "distinct-fingerprints")
-    roots = components(near_links(reps, max_bits))
-    groups = reps.join(roots, reps["rep"] == roots["node"], "left").select("fp", F.coalesce("root", "rep").alias("first"))
-    return fps.join(groups, "fp")
+    roots = components(near_links(reps.select("fp"), max_bits))
+    members = stored(reps.join(roots, reps["fp"] == roots["node"], "left").select("fp", "rep", F.coalesce("root", "fp").alias("group")), "groups")
+    firsts = members.groupBy("group").agg(F.min("rep").alias("first"))
+    return fps.join(members.select("fp", "group").join(firsts, "group").select("fp", "first"), "fp")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:

@@ -75,8 +75,8 @@ def test_links_reach_every_distance_within_and_across_segments(spark, max_bits):
         fps.append(rng.getrandbits(64) - (1 << 63))
         fps += [fps[-1] ^ (1 << rng.randrange(62)) ^ (1 << rng.randrange(62)) for _ in range(3)]
     fps = sorted(set(fps))
-    table = spark.createDataFrame([(fp, i) for i, fp in enumerate(fps)], "fp long, rep long")
-    links = {frozenset((r["a"], r["b"])) for r in simhash.near_links(table, max_bits).collect()}
+    table = spark.createDataFrame([(fp,) for fp in fps], "fp long")
+    links = {frozenset((fps.index(r["a"]), fps.index(r["b"]))) for r in simhash.near_links(table, max_bits).collect()}
     reach = lambda pairs: {i: _root(i, pairs) for i in range(len(fps))}
     mask = (1 << 64) - 1
     wanted = {frozenset((i, j)) for i in range(len(fps)) for j in range(i) if ((fps[i] ^ fps[j]) & mask).bit_count() <= max_bits}
