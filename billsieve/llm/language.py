@@ -308,13 +308,16 @@ def fitted(docs: DataFrame) -> Field:
 
     Documents are chosen by hash of their id, those up to ``SAMPLE_CHARS``
     characters first; of longer ones the sample holds the beginning.  Only the
-    sample reaches the driver.
+    sample reaches the driver.  A first draw leaves each language a few times
+    the documents it needs, so a language of very many makes no large task.
     """
     rows = docs.where(~held_out() & F.col("lang").isNotNull() & (F.char_length("text") > 0))
-    langs = rows.select("lang").distinct().count()
+    sizes = rows.groupBy("lang").count()
+    each = max(1, SAMPLE_DOCS // max(1, sizes.count()))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 20)) * F.col("count") < (1 << 20) * (4 * each + 20)
     order = Window.partitionBy("lang").orderBy(F.char_length("text") > SAMPLE_CHARS, F.xxhash64("doc_id"))
-    narrow = rows.select("doc_id", "lang", F.row_number().over(order).alias("place"))
-    chosen = narrow.where(F.col("place") <= max(1, SAMPLE_DOCS // max(1, langs))).select("doc_id", "lang")
+    narrow = rows.join(F.broadcast(sizes), "lang").where(drawn).select("doc_id", "lang", F.row_number().over(order).alias("place"))
+    chosen = narrow.where(F.col("place") <= each).select("doc_id", "lang")
     table = rows.select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).join(F.broadcast(chosen), ["doc_id", "lang"])
     return fit(list(zip(*(c.to_pylist() for c in table.select("text", "lang").toArrow().columns), strict=True)))
 
