@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,6 +16,15 @@ from billsieve.llm.common import read_table, stored, text_groups
 LONG_LINE_WORDS = 20
 #: Runs of fewer words (signatures, headings, menus) are left alone.
 LEAST_WORDS = 12
+#: Copies of one run whose texts one task compares with the first place.
+PART_COPIES = 1_000
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces; two characters count as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def word_count(line: str) -> int:
+    """The words of a line, in scripts with and without spaces."""
+    return len(line.split()) + (0 if line.isascii() else len(UNSPACED.findall(line)) // 2)
 
 
 def windows(counts: list[int]) -> list[tuple[int, int]]:
@@ -43,7 +53,7 @@ def windows(counts: list[int]) -> list[tuple[int, int]]:
 def passages(text: str) -> Iterator[tuple[int, int, str]]:
     """The windows of a text, as ``(first line, end line, their text)``."""
     lines = text.split("\n")
-    for first, end in windows([len(line.split()) for line in lines]):
+    for first, end in windows([word_count(line) for line in lines]):
         yield first, end, "\n".join(lines[first:end])
 
 
@@ -81,20 +91,24 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     The first place, by ``doc_id`` and line, is not listed, nor is a place that
     overlaps it.  Windows are matched on narrow rows of hashes.  Only windows
     whose hash occurs again are cut out as text, and each is compared with the
-    text at the first place; windows that merely share a hash stay.
+    text at the first place; windows that merely share a hash stay.  The copies
+    of a window that very many documents share are compared in parts, each with
+    a copy of the first place's text.
     """
     found = stored(_keyed(docs).mapInArrow(_chunk_keys, CHUNK_SCHEMA), "line-chunks")
     place = F.struct("doc_id", "version", "first_line")
-    again = found.groupBy("key").agg(F.min(place).alias("origin"), F.max(place).alias("last")).where("origin < last").drop("last")
+    parts = F.ceil(F.count(F.lit(1)) / PART_COPIES).cast("int")
+    again = found.groupBy("key").agg(F.min(place).alias("origin"), F.max(place).alias("last"), parts.alias("parts"))
+    again = again.where("origin < last").drop("last")
     is_origin = place == F.col("origin")
     overlaps = (
         (F.col("doc_id") == F.col("origin.doc_id"))
         & (F.col("version") == F.col("origin.version"))
         & (F.col("first_line") - F.col("origin.first_line") < F.col("end_line") - F.col("first_line"))
     )
-    marked = found.join(again, "key").where(is_origin | ~overlaps).select(*found.columns, is_origin.alias("is_origin"))
+    marked = found.join(again, "key").where(is_origin | ~overlaps).select(*found.columns, "parts", is_origin.alias("is_origin"))
     by_doc = marked.groupBy("doc_id", "version").agg(
-        F.collect_set(F.struct("first_line", "end_line", "key", "is_origin")).alias("chunks")
+        F.collect_set(F.struct("first_line", "end_line", "key", "parts", "is_origin")).alias("chunks")
     )
     lines = F.split("text", "\n", -1)
     bodies = (
@@ -111,6 +125,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                         c["first_line"].alias("first_line"),
                         c["end_line"].alias("end_line"),
                         c["key"].alias("key"),
+                        c["parts"].alias("parts"),
                         c["is_origin"].alias("is_origin"),
                         F.array_join(F.slice("lines", c["first_line"] + 1, c["end_line"] - c["first_line"]), "\n").alias("body"),
                     ),
@@ -119,10 +134,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         )
     )
     bodies = stored(bodies, "repeated-chunks")
-    origins = bodies.where("is_origin").select("key", F.col("body").alias("origin_body")).dropDuplicates(["key"])
+    origins = bodies.where("is_origin").dropDuplicates(["key"])
+    origins = origins.select("key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("body").alias("origin_body"))
     return (
         bodies.where("not is_origin")
-        .join(origins, "key")
+        .withColumn("part", F.pmod(F.xxhash64("doc_id", "version", "first_line"), "parts").cast("int"))
+        .join(origins, ["key", "part"])
         .where(F.col("body") == F.col("origin_body"))
         .select("doc_id", "version", "first_line", "end_line")
     )

@@ -147,6 +147,14 @@ def test_short_runs_and_first_places_stay_and_blank_lines_go_with_their_run(spar
     ]
 
 
+def test_copies_in_parts_and_in_scripts_without_spaces(spark, monkeypatch):
+    monkeypatch.setattr(line_chunks, "PART_COPIES", 2)
+    shared = "".join(chr(0x4E00 + i) for i in range(132))
+    texts = [f"first {i}\n{shared}\nlast {i}" for i in range(9)]
+    cut = line_chunks.without_repeated_passages(frame(spark, [(i, t, "zh", 0.0, "") for i, t in enumerate(texts)]))
+    assert [r["text"] for r in cut.orderBy("doc_id").collect()] == [texts[0], *[f"first {i}\nlast {i}" for i in range(1, 9)]]
+
+
 def test_a_shared_hash_alone_removes_nothing(spark, monkeypatch):
     rng = random.Random(3)
     rows = [(i, words(rng, 40), "en", 0.0, "") for i in range(3)]
