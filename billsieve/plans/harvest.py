@@ -16,6 +16,7 @@ from billsieve.operators import bills as B
 from billsieve.operators import extract as X
 from billsieve.operators.pages import page_cards
 from billsieve.operators.store_ops import new_cards_only
+from billsieve.session import path_exists
 from billsieve.sources import store as SO
 
 
@@ -38,15 +39,17 @@ def new_bills(pages: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFram
 def harvest(pages: DataFrame, store_path: str, rejects_path: str) -> DataFrame:
     """Append new blank-search bills to the store at ``store_path`` and return them.
 
-    Cards without a docket id are quarantined at ``rejects_path``.  The new
+    Cards without a docket id are quarantined at ``rejects_path``, each once
+    however often the pages are harvested.  The new
     bills are checkpointed before the append, so the returned rows are the
     rows written, not a recomputation against the grown store.
     """
     spark = pages.sparkSession
     bills, rejects = new_bills(pages, SO.stored_exps(spark, store_path))
     bills = bills.checkpoint()
-    rejects.select("capture_id", "card_pos", "id_text", "reason").dropDuplicates(X.CARD_KEYS).write.mode(
-        "append"
-    ).parquet(rejects_path)
+    rejects = rejects.select("capture_id", "card_pos", "id_text", "reason").dropDuplicates(X.CARD_KEYS)
+    if path_exists(spark, rejects_path):
+        rejects = rejects.join(spark.read.parquet(rejects_path), X.CARD_KEYS, "left_anti").checkpoint()
+    rejects.write.mode("append").parquet(rejects_path)
     SO.write_bill_store(bills, store_path, mode="append")
     return bills

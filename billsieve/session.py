@@ -55,6 +55,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever file system the path names."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 # Session settings the jobs are tuned for.  The page and card expressions are
 # wide; splitting generated code into small methods keeps every method under
 # the JVM's size limit for just-in-time compilation (larger methods would run

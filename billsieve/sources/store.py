@@ -12,10 +12,13 @@ unreadable and count as absent.  Fields are read with an explicit schema.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from billsieve.session import path_exists
 from billsieve.sources.tables import STORE_FILES_SCHEMA
 
 ROW_MAPS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
@@ -52,6 +55,12 @@ STORE_COLUMNS = [
 ]
 
 
+INDEXED_STORE_SCHEMA = T.StructType(STORE_FILES_SCHEMA.fields + [T.StructField("exp", T.StringType())])
+REVISION_SCHEMA = T.StructType(INDEXED_STORE_SCHEMA.fields + [T.StructField("revision", T.LongType())])
+#: Folder inside a store that holds newer documents of its files; Spark's readers of the store's own rows skip it.
+REVISIONS = "_revisions"
+
+
 def store_file_name(exp: Column) -> Column:
     """``<exp>.json`` with each ``/`` of the docket id written as ``_``."""
     return F.concat(F.translate(exp, "/", "_"), F.lit(".json"))
@@ -132,10 +141,41 @@ def read_records(store_files: DataFrame, with_content: bool = False) -> tuple[Da
     return records.select(*STORE_COLUMNS, *content), unreadable
 
 
+def current_files(spark: SparkSession, path: str) -> DataFrame:
+    """Rows ``(file_name, written_at, content, exp)`` of the store at ``path``, each file in its latest revision.
+
+    ``exp`` is null in stores captured elsewhere.  A store without revisions is
+    a plain scan; with them, only revised files take part in a shuffle with content.
+    """
+    files = spark.read.schema(INDEXED_STORE_SCHEMA).parquet(path)
+    if not path_exists(spark, os.path.join(path, REVISIONS)):
+        return files
+    row = F.struct(*INDEXED_STORE_SCHEMA.names)
+    latest = _revisions(spark, path).groupBy("file_name").agg(F.max_by(row, "revision").alias("row")).select("row.*")
+    return files.join(latest.select("file_name"), "file_name", "left_anti").unionByName(latest)
+
+
+def _revisions(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(REVISION_SCHEMA).parquet(os.path.join(path, REVISIONS))
+
+
+def revise(documents: DataFrame, path: str) -> None:
+    """Replace files of the store at ``path`` by newer documents, as every later scan shows.
+
+    ``documents`` is ``(file_name, written_at, content, exp)``, one row per file.
+    They are appended, so files that stay as they are aren't rewritten.  One job
+    at a time may revise a store.
+    """
+    spark = documents.sparkSession
+    last = 0
+    if path_exists(spark, os.path.join(path, REVISIONS)):
+        last = _revisions(spark, path).agg(F.max("revision")).first()[0] or 0
+    documents.withColumn("revision", F.lit(last + 1).cast("long")).write.mode("append").parquet(os.path.join(path, REVISIONS))
+
+
 def scan_bill_store(spark: SparkSession, path: str) -> DataFrame:
-    """Readable records of the store table at ``path`` (unreadable files count as absent)."""
-    files = spark.read.schema(STORE_FILES_SCHEMA).parquet(path)
-    records, _ = read_records(files)
+    """Readable records of the store table at ``path`` (unreadable files count as absent), revisions included."""
+    records, _ = read_records(current_files(spark, path))
     return records
 
 
@@ -187,9 +227,6 @@ def write_bill_store(bills: DataFrame, path: str, mode: str = "errorifexists") -
     bill_documents(bills).write.mode(mode).parquet(path)
 
 
-INDEXED_STORE_SCHEMA = T.StructType(STORE_FILES_SCHEMA.fields + [T.StructField("exp", T.StringType())])
-
-
 def stored_exps(spark: SparkSession, path: str) -> DataFrame:
     """Docket ids of the readable records of the store at ``path``, one column.
 

@@ -14,8 +14,8 @@ the same rows delivered again) adds nothing twice.
 * ``start_error_log``: the failed-page log.  Page status (error seen, good
   capture seen) is a streaming aggregation; each batch rewrites the log of
   every crawl whose pages changed.
-* ``start_keyword_tags``: append newly found keywords to stored bills.  The
-  appended keywords are an append-only table keyed by (file, keyword).
+* ``start_keyword_tags``: append newly found keywords to stored bills.  Changed
+  documents become revisions of the store, which every scan of it shows.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ from pyspark.sql.streaming import StreamingQuery
 from billsieve.operators import audit as AU
 from billsieve.operators import bills as B
 from billsieve.operators.pages import PAGE_KEYS, parse_pages
+from billsieve.operators.store_ops import upsert_keywords
 from billsieve.plans.harvest import harvest
+from billsieve.session import path_exists
 from billsieve.sources import store as SO
 from billsieve.sources.tables import RESULT_PAGES_SCHEMA, with_page_no
 
@@ -42,13 +44,6 @@ def read_page_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return with_page_no(reader.parquet(path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 # --- store ingestion --------------------------------------------------------------------
 
 
@@ -72,7 +67,7 @@ def start_ingest(
 def added_bills(spark: SparkSession, store_path: str, initial: DataFrame) -> DataFrame:
     """Readable store rows that were not in the ``initial`` snapshot."""
     store = spark.read.schema(SO.STORE_FILES_SCHEMA).parquet(store_path)
-    new_rows = store.join(initial.select("file_name", "written_at", "content"), ["file_name", "written_at", "content"], "left_anti")
+    new_rows = store.join(initial.select("file_name", "written_at"), ["file_name", "written_at"], "left_anti")
     records, _ = SO.read_records(new_rows)
     return records
 
@@ -145,7 +140,7 @@ def start_error_log(page_stream: DataFrame, out_dir: str, checkpoint: str, avail
         try:
             crawls = changed.select("crawl_id").distinct()
             merged = changed
-            if _exists(spark, status_path):
+            if path_exists(spark, status_path):
                 old = read_status(spark, status_path).join(crawls, "crawl_id", "left_semi")
                 old = old.join(changed.select("crawl_id", "keyword", "page_no"), ["crawl_id", "keyword", "page_no"], "left_anti")
                 merged = changed.unionByName(old.select(*changed.columns))
@@ -185,62 +180,31 @@ def log_lines(status: DataFrame) -> DataFrame:
 # --- keyword tags -----------------------------------------------------------------------------
 
 
-def start_keyword_tags(
-    page_stream: DataFrame, records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Append keywords found in arriving pages to the stored records they tag.
-
-    ``out_dir/added``: append-only ``(file_name, keyword, batch_id, o)`` of
-    appended keywords; ``out_dir/updates``: the updated documents of each batch
-    (store rows), the latest per file winning.  ``records`` carries ``content``,
-    so a rewritten document keeps all its other fields.  The files to rewrite
-    follow from the batch's own keywords, so a batch that is replayed after a
-    stop between the two writes still writes its updates.
+def start_keyword_tags(page_stream: DataFrame, store_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append keywords found in arriving pages to the documents of the store at ``store_path``.
+
+    The store is the state: a batch revises only documents that lack one of its
+    keywords, so a replayed batch changes nothing.  All other fields of a
+    document stay.  The store must have been written or imported by this
+    library, which keeps each document's ``exp`` beside it.
     """
-    added_path = os.path.join(out_dir, "added")
-    updates_path = os.path.join(out_dir, "updates")
-    stored = records.select("file_name", "exp", F.col("keywords").alias("stored"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        keyed = B.keyed_cards(df).filter(F.col("keyword") != "")
-        found = keyed.groupBy("exp", "keyword").agg(F.min(B.order_key()).alias("o"))
-        tagged = found.join(stored, "exp").filter(~F.array_contains("stored", F.col("keyword"))).checkpoint()
-        new = tagged.select("file_name", "keyword", F.lit(batch_id).alias("batch_id"), "o")
-        if _exists(spark, added_path):
-            new = new.join(spark.read.parquet(added_path).select("file_name", "keyword"), ["file_name", "keyword"], "left_anti")
-        new = new.checkpoint()
-        new.write.mode("append").parquet(added_path)
-        touched = tagged.select("file_name").distinct()
-        current = keyword_tags(records.join(touched, "file_name", "left_semi"), spark.read.parquet(added_path))
-        rows = current.join(records.drop("keywords"), ["file_name", "exp"])
-        SO.retagged_documents(rows.withColumn("written_at", F.current_timestamp())).write.mode("append").parquet(updates_path)
+        tags = B.collect_keywords(B.keyed_cards(df)).where(F.size("keywords") > 0).checkpoint()
+        met = SO.current_files(df.sparkSession, store_path).join(tags.select("exp"), "exp", "left_semi")
+        records, _ = SO.read_records(met, with_content=True)
+        grown = upsert_keywords(records, tags).where("n_added > 0").withColumn("written_at", F.current_timestamp())
+        SO.revise(SO.retagged_documents(grown).checkpoint(), store_path)
 
     writer = page_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def keyword_tags(records: DataFrame, added: DataFrame) -> DataFrame:
-    """``(file_name, exp, keywords, n_added)``: stored keywords then the appended ones in arrival order."""
-    extra = added.groupBy("file_name").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("batch_id", "o", "keyword"))), lambda t: t["keyword"]).alias("_extra")
-    )
-    joined = records.join(extra, "file_name", "left")
-    extra_kw = F.coalesce(F.col("_extra"), F.array().cast("array<string>"))
-    return joined.select(
-        "file_name",
-        "exp",
-        F.concat(F.col("keywords"), extra_kw).alias("keywords"),
-        F.size(extra_kw).cast("int").alias("n_added"),
-    )
-
-
 __all__ = [
     "PAGE_KEYS",
     "added_bills",
     "hourly_error_counts",
-    "keyword_tags",
     "log_lines",
     "page_status_stream",
     "read_page_stream",

@@ -62,15 +62,14 @@ def stream_error_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_keyword_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bills with the keywords that the stream appended to their documents."""
     out = fresh_dir(spark, "keyword_tags")
-    records, _ = SO.read_records(read_table(spark, tables_dir, "store_files"), with_content=True)
-    records = records.checkpoint()
-    _run(I.start_keyword_tags(_pages(spark, tables_dir), records, out, os.path.join(out, "_checkpoint")))
-    added_path = os.path.join(out, "added")
-    added = spark.read.parquet(added_path) if I._exists(spark, added_path) else None
-    if added is None:
-        return records.select("file_name", "exp", "keywords", F.lit(0).alias("n_added"))
-    return I.keyword_tags(records, added)
+    store_path = os.path.join(out, "store")
+    SO.import_store(read_table(spark, tables_dir, "store_files"), store_path, os.path.join(out, "quarantine"))
+    before = SO.scan_bill_store(spark, store_path).select("file_name", F.size("keywords").alias("n_stored")).checkpoint()
+    _run(I.start_keyword_tags(_pages(spark, tables_dir), store_path, os.path.join(out, "_checkpoint")))
+    tagged = SO.scan_bill_store(spark, store_path).join(before, "file_name")
+    return tagged.select("file_name", "exp", "keywords", (F.size("keywords") - F.col("n_stored")).alias("n_added"))
 
 
 def proceeding_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,12 +6,15 @@ All pages, bills, names and ids here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from billsieve.operators import bills as B
 from billsieve.operators import extract as X
 from billsieve.operators.pages import page_cards, parse_pages
+from billsieve.plans.harvest import harvest
+from billsieve.sources import store as SO
 from billsieve.sources.searches import explode_keywords, load_search_specs
 from billsieve.sources.tables import RESULT_PAGES_SCHEMA, with_page_no
 
@@ -72,6 +75,14 @@ def test_dockets_and_rejects(spark):
     assert [(r.docket_number, r.docket_origin, r.docket_year) for r in got] == [(12, "D", 2020), (12, None, 1999), (7, None, 2005)]
 
 
+def test_a_repeated_harvest_keeps_bills_and_rejects_once(spark, scratch):
+    store, rejects = os.path.join(scratch, "store"), os.path.join(scratch, "rejects")
+    pages = pages_df(spark, [page(card("12-D-2020"), card("sin número")), page(card("12-D-2020"))], keyword="")
+    SO.write_bill_store(B.bills_from_pages(pages_df(spark, [page(card("1-D-2020"))])), store)
+    assert [harvest(pages, store, rejects).count() for _ in range(2)] == [1, 0]
+    assert [tuple(r) for r in spark.read.parquet(rejects).select("capture_id", "card_pos", "reason").collect()] == [(1, 1, "no_docket_id")]
+
+
 def test_entities_inline_tags_and_whitespace(spark):
     title = "\n   Educaci&oacute;n <b>y</b>\tsalud &amp;lt;ref&amp;gt; &#205;ndice &#x00DA;nico &nbsp;fin  "
     rows = fields(spark, [page(card("1-D-2020", title=title))])

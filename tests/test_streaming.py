@@ -76,24 +76,26 @@ def test_error_counts_and_log_match_batch(spark, tables_dir, scratch):
     assert text == {r.line for r in jobs.write_error_log(spark, tables_dir).collect()}
 
 
-def test_keyword_tags_match_upsert(spark, tables_dir, scratch):
+def test_keyword_tags_update_the_store(spark, tables_dir, scratch):
     glob = arrivals(spark, tables_dir, os.path.join(scratch, "in"))
-    records, _ = SO.read_records(read_table(spark, tables_dir, "store_files"), with_content=True)
-    records = records.checkpoint()
-    out = os.path.join(scratch, "tags")
-    run(I.start_keyword_tags(I.read_page_stream(spark, glob, 1), records, out, os.path.join(scratch, "c")))
-    got = {r.file_name: r for r in I.keyword_tags(records, spark.read.parquet(os.path.join(out, "added"))).collect()}
+    store = os.path.join(scratch, "store")
+    SO.import_store(read_table(spark, tables_dir, "store_files"), store, os.path.join(scratch, "quarantine"))
+    stored = {r.file_name: r for r in SO.scan_bill_store(spark, store).collect()}
+    run(I.start_keyword_tags(I.read_page_stream(spark, glob, 1), store, os.path.join(scratch, "c")))
     want = {r.file_name: r for r in jobs.upsert_keywords(spark, tables_dir).collect()}
-    assert set(got) == set(want)
+    rows = SO.scan_bill_store(spark, store).collect()
+    got = {r.file_name: r for r in rows}
+    assert len(rows) == len(got) and set(got) == set(want)
     for f, w in want.items():
-        g = got[f]
-        n_stored = len(w.keywords) - w.n_added
+        g, n_stored = got[f], len(w.keywords) - w.n_added
         assert g.keywords[:n_stored] == w.keywords[:n_stored]
-        assert set(g.keywords[n_stored:]) == set(w.keywords[n_stored:]) and g.n_added == w.n_added
-    # A replay with a fresh checkpoint appends nothing twice.
-    run(I.start_keyword_tags(I.read_page_stream(spark, glob), records, out, os.path.join(scratch, "c2")))
-    again = {r.file_name: r.n_added for r in I.keyword_tags(records, spark.read.parquet(os.path.join(out, "added"))).collect()}
-    assert again == {f: w.n_added for f, w in want.items()}
+        assert sorted(g.keywords[n_stored:]) == sorted(w.keywords[n_stored:])
+        others = lambda r: {k: v for k, v in r.asDict().items() if k not in ("keywords", "written_at")}
+        assert others(g) == others(stored[f])
+    assert any(w.n_added for w in want.values())
+    # The same pages delivered again, with a new checkpoint, append nothing twice.
+    run(I.start_keyword_tags(I.read_page_stream(spark, glob), store, os.path.join(scratch, "c2")))
+    assert {r.file_name: r.keywords for r in SO.scan_bill_store(spark, store).collect()} == {f: r.keywords for f, r in got.items()}
 
 
 def test_harvest_rerun_adds_nothing(spark, tables_dir, scratch):
