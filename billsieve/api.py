@@ -209,11 +209,10 @@ def keyword_report(pages: DataFrame, store: DataFrame | None = None) -> DataFram
 
 def harvest_all(pages: DataFrame, store: DataFrame) -> DataFrame:
     """New blank-search bills that ``store`` (a store table) lacks; the caller appends them."""
-    from billsieve.plans.harvest import new_bills
+    from billsieve.plans.harvest import blank_search_cards, new_bills
 
     records, _ = _store.read_records(store)
-    bills, _ = new_bills(pages, records)
-    return bills
+    return new_bills(blank_search_cards(pages), records)
 
 
 __all__ = [

@@ -125,7 +125,11 @@ def assemble_bills(keyed: DataFrame, markup: Markup = MARKUP) -> DataFrame:
     Adds ``first_fetched_at`` after the documented columns, for report order.
     Missing scalars are ``NULL``; missing child tables are empty arrays.
     """
-    cards = first_cards(keyed)
+    return read_bills(first_cards(keyed), markup)
+
+
+def read_bills(cards: DataFrame, markup: Markup = MARKUP) -> DataFrame:
+    """Bills from one card each, as ``first_cards`` returns them."""
     docket = X.split_docket(F.col("exp"))
     parsed = cards.select(
         "exp",

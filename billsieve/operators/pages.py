@@ -25,7 +25,7 @@ from billsieve.functions.html import (
 )
 from billsieve.functions.memo import memo_column
 from billsieve.functions.text import TAG_REST, clean_text
-from billsieve.session import spread
+from billsieve.session import fresh_dir, spread
 
 PAGE_KEYS = ["capture_id", "crawl_id", "search_id", "kw_pos", "keyword", "page_no", "fetched_at"]
 
@@ -151,3 +151,25 @@ def capture_summaries(pages: DataFrame, markup: Markup = MARKUP, with_exps: bool
         ids = F.transform(card_list(F.col("chunks"), markup), lambda c: docket_id(docket_text(c["card_html"], markup)))
         cols.append(F.filter(ids, lambda e: e.isNotNull()).alias("exps"))
     return parsed.select(*cols).dropDuplicates(["capture_id"])
+
+
+def stored_pages(pages: DataFrame, markup: Markup = MARKUP) -> DataFrame:
+    """Pages parsed once for jobs that need both their captures and their cards.
+
+    One row per card, or one without a card for a page that has none: the page
+    keys, ``is_error``, ``n_pages_shown``, ``n_cards``, ``card_pos`` and
+    ``card_html``.  The rows are a table in a new working folder, so each later
+    step reads only its columns and none parses a page again.
+    """
+    n_cards = F.when(F.col("is_error"), F.lit(0)).otherwise(F.size("chunks")).alias("n_cards")
+    cards = F.inline_outer(card_list(F.col("chunks"), markup))
+    rows = parse_pages(pages, markup).select(*PAGE_KEYS, "is_error", "n_pages_shown", n_cards, cards)
+    path = fresh_dir(pages.sparkSession, "parsed_pages")
+    rows.write.parquet(path)
+    return pages.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored_summaries(parsed: DataFrame) -> DataFrame:
+    """``capture_summaries`` of pages parsed by ``stored_pages``."""
+    one_each = parsed.where("card_pos is null or card_pos = 0")
+    return one_each.select(*PAGE_KEYS, "is_error", "n_pages_shown", "n_cards").dropDuplicates(["capture_id"])

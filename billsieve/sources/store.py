@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from billsieve.operators.extract import split_docket
 from billsieve.session import path_exists
 from billsieve.sources.tables import STORE_FILES_SCHEMA
 
@@ -56,6 +57,7 @@ STORE_COLUMNS = [
 
 
 INDEXED_STORE_SCHEMA = T.StructType(STORE_FILES_SCHEMA.fields + [T.StructField("exp", T.StringType())])
+DATED_STORE_SCHEMA = T.StructType(INDEXED_STORE_SCHEMA.fields + [T.StructField("docket_year", T.IntegerType())])
 REVISION_SCHEMA = T.StructType(INDEXED_STORE_SCHEMA.fields + [T.StructField("revision", T.LongType())])
 #: Folder inside a store that holds newer documents of its files; Spark's readers of the store's own rows skip it.
 REVISIONS = "_revisions"
@@ -218,23 +220,34 @@ def retagged_documents(updated: DataFrame) -> DataFrame:
     return updated.select("file_name", "written_at", content.alias("content"), "exp")
 
 
+def _dated(documents: DataFrame) -> DataFrame:
+    """Store rows with their ``docket_year``, sorted by it in each file, so that lookups skip the pages of other years."""
+    return documents.withColumn("docket_year", split_docket(F.col("exp"))["docket_year"]).sortWithinPartitions("docket_year")
+
+
 def write_bill_store(bills: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``bills`` as a store table at ``path``, one document per docket id.
 
     The default mode refuses to write over an existing store; pass
     ``mode="append"`` to add new bills to a store.  Failures raise.
     """
-    bill_documents(bills).write.mode(mode).parquet(path)
+    _dated(bill_documents(bills)).write.mode(mode).parquet(path)
 
 
-def stored_exps(spark: SparkSession, path: str) -> DataFrame:
+def stored_exps(spark: SparkSession, path: str, years: list[int | None] | None = None) -> DataFrame:
     """Docket ids of the readable records of the store at ``path``, one column.
 
+    With ``years``, only ids of these docket years are sure to be among them:
+    the scan skips the others where the store says which year a row is of.
+
     Rows written here carry ``exp`` and are read from that column alone; rows
     without it (a store captured elsewhere) are validated by parsing their
     JSON.  Parquet statistics skip the second read when every row has ``exp``.
     """
-    rows = spark.read.schema(INDEXED_STORE_SCHEMA).parquet(path)
+    rows = spark.read.schema(DATED_STORE_SCHEMA).parquet(path)
+    if years is not None:
+        rows = rows.where(F.col("docket_year").isNull() | F.col("docket_year").isin([y for y in years if y is not None]))
+    rows = rows.drop("docket_year")
     indexed = rows.filter(F.col("exp").isNotNull()).select("exp")
     records, _ = read_records(rows.filter(F.col("exp").isNull()).drop("exp"))
     return indexed.unionByName(records.select("exp"))
@@ -243,7 +256,7 @@ def stored_exps(spark: SparkSession, path: str) -> DataFrame:
 def import_store(store_files: DataFrame, path: str, quarantine_path: str) -> None:
     """Copy a store into ``path`` with each readable document's ``exp``; unreadable ones to quarantine."""
     checked = validate_documents(store_files)
-    checked.filter("readable").select("file_name", "written_at", "content", "exp").write.mode("errorifexists").parquet(path)
+    _dated(checked.filter("readable").select("file_name", "written_at", "content", "exp")).write.mode("errorifexists").parquet(path)
     quarantine(checked.filter(~F.col("readable")).select("file_name", "written_at", "content", "reason"), quarantine_path)
 
 

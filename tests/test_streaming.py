@@ -111,3 +111,15 @@ def test_harvest_rerun_adds_nothing(spark, tables_dir, scratch):
     plan = SO.stored_exps(spark, store)._jdf.queryExecution().executedPlan().toString()
     assert "exp:string" in plan
     assert read_result_pages(spark, tables_dir).count() > 0
+
+
+def test_a_lookup_of_some_years_skips_the_others(spark, scratch):
+    exps = [f"{n}-D-{year}" for year in range(2000, 2020) for n in range(2_000)] + ["12/98", "no docket id"]
+    bills = spark.createDataFrame([(e,) for e in exps], "exp string").coalesce(1)
+    empty = {f.name: F.lit(None).cast(f.dataType) for f in SO.RECORD_SCHEMA.fields if f.name != "exp"}
+    store = os.path.join(scratch, "store")
+    SO.write_bill_store(bills.withColumns(empty), store)
+    found = SO.stored_exps(spark, store, [2003, 1998, None])
+    assert {r.exp for r in found.collect()} == {e for e in exps if e.endswith(("-2003", "12/98", "id"))}
+    assert "In(docket_year" in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.exp for r in SO.stored_exps(spark, store).collect()} == set(exps)
