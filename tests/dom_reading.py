@@ -151,6 +151,21 @@ def _table(card: Node, css: str) -> list[dict[str, str]]:
     return rows
 
 
+def table_cells(card: Node, css: str) -> list[tuple[int, int, str | None, str]]:
+    """``(row_no, col_no, header, value)`` of every data cell of the card's first table with the class."""
+    table = _first(card, lambda n: n.tag == "table" and css in n.classes())
+    headers, cells, row_no = [], [], 0
+    for row in (n for n in table.elements() if n.tag == "tr") if table else []:
+        own = [c for c in row.children if isinstance(c, Node) and c.tag in ("td", "th")]
+        if any(c.tag == "td" for c in own):
+            for col_no, cell in enumerate(own):
+                cells.append((row_no, col_no, headers[col_no] if col_no < len(headers) else None, cell.clean_text()))
+            row_no += 1
+        elif own and not headers:
+            headers = [c.clean_text() for c in own]
+    return cells
+
+
 def card_fields(card: Node) -> dict:
     """Every field of one card, read from the DOM."""
     h4 = _first(card, lambda n: n.tag == "h4")
@@ -188,6 +203,11 @@ def card_fields(card: Node) -> dict:
         "referrals": _table(card, "dp-giros-diputados"),
         "proceedings": _table(card, "dp-tramites"),
         "text": card.clean_text(),
+        "cells": [
+            (section, *cell)
+            for section, css in [("Firmantes", "dp-firmantes"), ("Giros", "dp-giros-diputados"), ("Tramites", "dp-tramites")]
+            for cell in table_cells(card, css)
+        ],
     }
 
 

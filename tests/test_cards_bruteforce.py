@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from billsieve.operators import extract as X
-from billsieve.operators.pages import page_cards, parse_pages
+from billsieve.operators.pages import capture_summaries, page_cards, parse_pages, stored_pages, stored_summaries
+from billsieve.plans import jobs
 from billsieve.sources.tables import read_result_pages, table_path
 
 from dom_reading import card_fields, page_facts
@@ -76,3 +77,21 @@ def test_every_card_field(both):
             if g != fields[f]:
                 mismatches.append((key, f, g, fields[f]))
     assert not mismatches, mismatches[:5]
+
+
+def test_every_table_cell(spark, both):
+    tables_dir, _, (_, cards) = both
+    want = sorted((*key, *cell) for key, fields in cards.items() for cell in fields["cells"])
+    columns = ["capture_id", "card_pos", "section", "row_no", "col_no", "header", "value"]
+    got = jobs.extract_table_cells(spark, tables_dir).select(*columns).collect()
+    assert want and sorted(map(tuple, got), key=lambda r: r[:5]) == want
+
+
+def test_stored_pages_tell_what_a_parse_tells(both):
+    _, pages, (_, want) = both
+    stored = stored_pages(pages)
+    summaries = capture_summaries(pages)
+    key = lambda r: r.capture_id
+    assert sorted(stored_summaries(stored).select(*summaries.columns).collect(), key=key) == sorted(summaries.collect(), key=key)
+    cards = stored.where("card_pos is not null").select("capture_id", "card_pos").distinct().collect()
+    assert {tuple(c) for c in cards} == set(want)
