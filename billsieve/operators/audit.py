@@ -8,6 +8,8 @@ search.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -15,6 +17,8 @@ from pyspark.sql import Window
 from billsieve.config import RESULTS_URL
 
 SEARCH_KEYS = ["crawl_id", "keyword"]
+#: Crawls whose files one task writes: small files take their time to open, however few rows they hold.
+CRAWLS_PER_TASK = 100
 
 
 def page_counts(captures: DataFrame) -> DataFrame:
@@ -86,6 +90,14 @@ def error_log(captures: DataFrame) -> DataFrame:
     )
 
 
+def dealt_by_crawl(rows: DataFrame, n_crawls: int) -> DataFrame:
+    """Rows dealt out by ``crawl_id`` for writing one file per crawl, a bounded number of crawls to a task.
+
+    The number of tasks follows the crawls; by the size of the rows, one task would get them all.
+    """
+    return rows.repartition(ceil(n_crawls / CRAWLS_PER_TASK) or 1, "crawl_id")
+
+
 def write_error_log(log: DataFrame, path: str, crawls: DataFrame) -> None:
     """Write one text log for each ``crawl_id`` of ``crawls``, replacing only those crawls' logs.
 
@@ -94,10 +106,10 @@ def write_error_log(log: DataFrame, path: str, crawls: DataFrame) -> None:
     one: dynamic overwrite cannot remove a partition.
     """
     lines = log.select("crawl_id", "line_no", "line")
-    cleared = crawls.select("crawl_id").distinct().join(lines.select("crawl_id"), "crawl_id", "left_anti")
+    every = crawls.select("crawl_id").distinct()
+    cleared = every.join(lines.select("crawl_id"), "crawl_id", "left_anti")
     (
-        lines.unionByName(cleared, allowMissingColumns=True)
-        .repartition("crawl_id")
+        dealt_by_crawl(lines.unionByName(cleared, allowMissingColumns=True), every.count())
         .sortWithinPartitions("crawl_id", "line_no")
         .select("crawl_id", "line")
         .write.mode("overwrite")
