@@ -86,10 +86,14 @@ def hourly_error_counts(page_stream: DataFrame) -> DataFrame:
 
 
 def start_error_counts(page_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the hourly error table at ``out_path`` current (rewritten whole each batch: one row per hour)."""
+    """Keep the hourly error table at ``out_path`` current (rewritten whole each batch: one row per hour).
+
+    The finished rows are shuffled into one file; ``coalesce`` would have a
+    single task do the counting of every partition, with the memory of all.
+    """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.coalesce(1).write.mode("overwrite").parquet(out_path)
+        df.repartition(1).write.mode("overwrite").parquet(out_path)
 
     writer = (
         hourly_error_counts(page_stream)
