@@ -50,14 +50,14 @@ def read_page_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 def start_ingest(
     page_stream: DataFrame, store_path: str, rejects_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Parse blank-search bills as pages arrive and append the new ones to the store."""
+    """Parse blank-search bills as pages arrive and append the new ones to the store.
+
+    A harvest parses its pages once, so a batch is read from its files and
+    never cached: cached pages are whole and many times their size on disk.
+    """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            harvest(df, store_path, rejects_path)
-        finally:
-            df.unpersist()
+        harvest(df, store_path, rejects_path)
 
     writer = page_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -26,3 +26,11 @@ def test_hourly_counts_are_worked_out_by_all_tasks(spark, scratch):
     # Repeats are dropped in one stage and hours are counted in another, each over every shuffle partition.
     assert sizes.count(int(spark.conf.get("spark.sql.shuffle.partitions"))) == 2
     assert spark.read.parquet(os.path.join(scratch, "out")).count() == 1
+
+
+def test_ingested_pages_are_not_cached(spark, scratch, monkeypatch):
+    levels = []
+    monkeypatch.setattr(I, "harvest", lambda pages, store_path, rejects_path: levels.append(pages.storageLevel))
+    stream = page_stream(spark, os.path.join(scratch, "in"))
+    I.start_ingest(stream, os.path.join(scratch, "store"), os.path.join(scratch, "rejects"), os.path.join(scratch, "ckpt")).awaitTermination()
+    assert [level.useMemory or level.useDisk for level in levels] == [False]
