@@ -150,7 +150,7 @@ def start_error_log(page_stream: DataFrame, out_dir: str, checkpoint: str, avail
                 merged = changed.unionByName(old.select(*changed.columns))
             merged = merged.checkpoint()
             (
-                merged.repartition("crawl_id")
+                AU.dealt_by_crawl(merged, crawls.count())
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("crawl_id")
