@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billsieve.config import LABELS, Labels
+from billsieve.functions.html import let
 from billsieve.functions.text import fold
 from billsieve.operators.filters import filing_date, meta
 
@@ -23,9 +24,13 @@ def words(text: Column) -> Column:
 
 def phrases(own: Column) -> Column:
     """The distinct runs of three words; one or two words are one phrase, no words give none."""
-    n = F.size(own) - PHRASE_WORDS + 1
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.array_join(F.slice(own, i, PHRASE_WORDS), " "))
-    return F.when(F.size(own) > 0, F.array_sort(F.array_distinct(runs)))
+
+    def runs(own: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(own) - PHRASE_WORDS + 1, F.lit(1)))
+        every = F.transform(starts, lambda i: F.array_join(F.slice(own, i, PHRASE_WORDS), " "))
+        return F.when(F.size(own) > 0, F.array_sort(F.array_distinct(every)))
+
+    return let(own, runs)
 
 
 def similar_texts(texts: DataFrame, least: float = 0.8) -> DataFrame:
@@ -37,18 +42,20 @@ def similar_texts(texts: DataFrame, least: float = 0.8) -> DataFrame:
     each, so only those are matched, and only between texts of like size.  The
     list of a phrase that very many texts hold among their rarest is cut into
     parts for separate tasks.
+
+    Texts bring their phrases along, as numbers, and are compared where they
+    meet.  So what moves between tasks follows the number of texts, not that of
+    their meetings.
     """
-    sized = texts.withColumn("n", F.size("phrases"))
-    held = sized.select("text_id", "n", "since", F.explode("phrases").alias("phrase"))
-    counts = held.groupBy("phrase").agg(F.count(F.lit(1)).alias("texts"))
-    rarest = Window.partitionBy("text_id").orderBy("texts", "phrase")
+    held = texts.select("text_id", "since", F.explode("phrases").alias("phrase"))
+    counts = held.groupBy("phrase").agg(F.count(F.lit(1)).alias("texts")).withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    rarest_first = F.array_sort(F.collect_list(F.struct("texts", "number")))["number"]
+    ranked = held.join(counts, "phrase").groupBy("text_id").agg(F.first("since").alias("since"), rarest_first.alias("phrases"))
     needed = F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1
     chosen = (
-        held.join(counts, "phrase")
-        .withColumn("place", F.row_number().over(rarest))
-        .where(F.col("place") <= needed)
+        ranked.withColumn("n", F.size("phrases"))
         .withColumn("size", F.floor(F.log("n") / -log(least) + 1e-9).cast("int"))
-        .select("phrase", "size", "text_id", "n", "since")
+        .select(F.explode(F.slice("phrases", F.lit(1), needed.cast("int"))).alias("phrase"), "size", "text_id", "n", "since", "phrases")
         .checkpoint()
     )
     lists = chosen.groupBy("phrase", "size").agg(F.ceil(F.count(F.lit(1)) / PART_TEXTS).cast("int").alias("parts"))
@@ -58,18 +65,17 @@ def similar_texts(texts: DataFrame, least: float = 0.8) -> DataFrame:
     looking = looking.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     a, b = looking.alias("a"), posted.alias("b")
     smaller = (F.col("b.n") < F.col("a.n")) | ((F.col("b.n") == F.col("a.n")) & (F.col("b.text_id") < F.col("a.text_id")))
-    met = (
+    shared = F.size(F.array_intersect("a.phrases", "b.phrases"))
+    total = F.col("a.n") + F.col("b.n")
+    # A plain bound first: the quotient is worked out only for pairs that reach it.
+    alike = shared >= total * (least / (1 + least)) - 1e-6
+    return (
         a.join(b, [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("phrase", "size", "part")])
-        .where(smaller & (F.col("b.n") >= F.col("a.n") * least - 1e-9) & (F.col("a.since") != F.col("b.since")))
-        .select(F.col("a.text_id").alias("text_id"), F.col("b.text_id").alias("other_id"))
+        .where(smaller & (F.col("b.n") >= F.col("a.n") * least - 1e-9) & (F.col("a.since") != F.col("b.since")) & alike)
+        .select(F.col("a.text_id").alias("text_id"), F.col("b.text_id").alias("other_id"), (shared / (total - shared)).alias("similarity"))
+        .where(F.col("similarity") >= least)
         .distinct()
     )
-    own = texts.select("text_id", "phrases")
-    other = texts.select(F.col("text_id").alias("other_id"), F.col("phrases").alias("others"))
-    shared = F.size(F.array_intersect("phrases", "others"))
-    full = met.join(own, "text_id").join(other, "other_id").withColumn("shared", shared)
-    similarity = F.col("shared") / (F.size("phrases") + F.size("others") - F.col("shared"))
-    return full.select("text_id", "other_id", similarity.alias("similarity")).where(F.col("similarity") >= least)
 
 
 def refiled_bills(bills: DataFrame, least: float = 0.8, labels: Labels = LABELS) -> DataFrame:
@@ -85,7 +91,7 @@ def refiled_bills(bills: DataFrame, least: float = 0.8, labels: Labels = LABELS)
     """
     own = phrases(words(F.col("title")))
     titled = bills.select("exp", filing_date(labels).alias("filed"), own.alias("phrases")).where("filed is not null and phrases is not null")
-    titled = titled.withColumn("text_id", F.sha2(F.array_join("phrases", "\n"), 256)).checkpoint()
+    titled = titled.withColumn("text_id", F.unhex(F.sha2(F.array_join("phrases", "\n"), 256))).checkpoint()
 
     dates = titled.groupBy("text_id", "filed").agg(F.min("exp").alias("first_exp"))
     in_text = Window.partitionBy("text_id").orderBy("filed")
@@ -93,7 +99,7 @@ def refiled_bills(bills: DataFrame, least: float = 0.8, labels: Labels = LABELS)
     repeats = repeats.withColumn("similarity", F.lit(1.0))
 
     texts = titled.groupBy("text_id").agg(F.first("phrases").alias("phrases"), F.min("filed").alias("since")).checkpoint()
-    pairs = similar_texts(texts, least)
+    pairs = similar_texts(texts, least).checkpoint()
     both = pairs.union(pairs.select("other_id", "text_id", "similarity"))
     earlier = dates.select(F.col("text_id").alias("other_id"), F.col("filed").alias("then"), "first_exp")
     met = both.join(texts.select("text_id", "since"), "text_id").join(earlier, "other_id").where("then < since")

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from billsieve.operators.refiled import similar_texts
 from billsieve.plans import jobs
 
 
@@ -32,3 +33,11 @@ def test_pages_are_parsed_after_the_spread(spark, small_dir):
     plan = jobs.found_bills_summary(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     scan_side = plan[plan.rfind("Exchange hashpartitioning(capture_id"):]
     assert "regexp" not in scan_side and "split(" not in scan_side
+
+
+def test_similar_texts_are_compared_where_they_meet(spark):
+    rows = [("a", ["x y z", "y z w"], 1), ("b", ["x y z", "y z w"], 2)]
+    found = similar_texts(spark.createDataFrame(rows, "text_id string, phrases array<string>, since int"))
+    plan = plan_of(found)
+    assert "Join" in plan and "Join" not in plan[: plan.index("Aggregate")]
+    assert [tuple(r) for r in found.collect()] == [("b", "a", 1.0)]
