@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 
+from billsieve.operators import pages
 from billsieve.operators.refiled import similar_texts
+from billsieve.operators.search import SPEC_FIELDS, needs_bill
 from billsieve.plans import jobs
 
 
@@ -41,3 +44,21 @@ def test_similar_texts_are_compared_where_they_meet(spark):
     plan = plan_of(found)
     assert "Join" in plan and "Join" not in plan[: plan.index("Aggregate")]
     assert [tuple(r) for r in found.collect()] == [("b", "a", 1.0)]
+
+
+def test_searches_by_keyword_and_date_need_no_bill(spark):
+    types = {"start_date": "date", "end_date": "date", "docket_number": "bigint"}
+    schema = ", ".join(f"s_{c} {types.get(c, 'boolean' if c in SPEC_FIELDS[-4:] else 'string')}" for c in SPEC_FIELDS)
+    day = dt.date(2019, 1, 1)
+    given = [{}, {"start_date": day, "end_date": day}, {"law_number": "1"}, {"docket_number": 7}, {"approved_senate": False}, {"approved_senate": True}]
+    specs = spark.createDataFrame([tuple(g.get(c) for c in SPEC_FIELDS) for g in given], schema)
+    assert [r[0] for r in specs.select(needs_bill()).collect()] == [False, False, True, True, False, True]
+
+
+@pytest.mark.parametrize("name", ["keyword_hit_rates"])
+def test_pages_are_parsed_once(spark, tiny_dir, monkeypatch, name):
+    calls = []
+    parse = pages.parse_pages
+    monkeypatch.setattr(pages, "parse_pages", lambda *a: calls.append(a) or parse(*a))
+    getattr(jobs, name)(spark, tiny_dir)
+    assert len(calls) == 1
