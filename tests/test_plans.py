@@ -55,7 +55,7 @@ def test_searches_by_keyword_and_date_need_no_bill(spark):
     assert [r[0] for r in specs.select(needs_bill()).collect()] == [False, False, True, True, False, True]
 
 
-@pytest.mark.parametrize("name", ["keyword_hit_rates"])
+@pytest.mark.parametrize("name", ["keyword_hit_rates", "search_result_diff"])
 def test_pages_are_parsed_once(spark, tiny_dir, monkeypatch, name):
     calls = []
     parse = pages.parse_pages
