@@ -9,6 +9,8 @@ from billsieve.config import LABELS, Labels
 
 #: Signers of one bill that are paired up in one row at a time.
 BLOCK = 64
+#: Up to so many linked signers have their standing sent to every task; more of them are joined by a shuffle.
+SMALL_SIGNERS = 5_000_000
 
 
 def signer_names(labels: Labels = LABELS) -> Column:
@@ -39,6 +41,19 @@ def cosigner_network(bills: DataFrame, labels: Labels = LABELS) -> DataFrame:
     return dealt.select(F.inline(pairs)).groupBy("signer_a", "signer_b").agg(F.count(F.lit(1)).alias("n_bills"))
 
 
+def lowered(links: DataFrame, standing: DataFrame, few: bool) -> DataFrame:
+    """``(signer, core)``: the largest k such that k neighbours stand at k or more, at most one's own number of links.
+
+    ``links (signer, other)`` dealt out by ``signer`` stay where they are when ``few`` signers take part.
+    """
+    others = standing.select(F.col("signer").alias("other"), F.col("core").alias("value"))
+    near = links.join(F.broadcast(others) if few else others, "other")
+    counted = near.groupBy("signer", "value").agg(F.count(F.lit(1)).alias("n"))
+    down = Window.partitionBy("signer").orderBy(F.desc("value"))
+    reached = counted.withColumn("reached", F.least("value", F.sum("n").over(down)))
+    return reached.groupBy("signer").agg(F.max("reached").alias("core"))
+
+
 def signer_cores(signers: DataFrame, network: DataFrame) -> DataFrame:
     """``(signer, n_cosigners, core)`` for every row of ``signers (signer)``.
 
@@ -46,27 +61,30 @@ def signer_cores(signers: DataFrame, network: DataFrame) -> DataFrame:
     members are each linked to at least k others of the group.  Everyone starts
     with their number of links.  Each round lowers a signer to the largest k
     such that k of their neighbours still stand at k or more, until nobody
-    moves; the values left are the core numbers.  Neighbours' values are
-    counted per value before the shuffle, so a signer linked to everyone costs
-    no single task, and every round is checkpointed.
+    moves; the values left are the core numbers.
+
+    The links, with signers as numbers, are dealt out by signer once and stay
+    where they are: a round moves only the standing of the signers, two numbers
+    each, and is checkpointed.  One signer has at most as many links as there are others.
     """
     both = network.select(F.col("signer_a").alias("signer"), F.col("signer_b").alias("other")).union(
         network.select("signer_b", "signer_a")
     )
-    links = both.checkpoint()
-    standing = links.groupBy("signer").agg(F.count(F.lit(1)).alias("core")).checkpoint()
-    degrees = standing.withColumnRenamed("core", "n_cosigners")
-    down = Window.partitionBy("signer").orderBy(F.desc("value"))
-    total, before = standing.agg(F.sum("core")).first()[0], None
+    degrees = both.groupBy("signer").agg(F.count(F.lit(1)).alias("n_cosigners"))
+    degrees = degrees.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    numbered = both.join(degrees.select("signer", F.col("number").alias("_signer")), "signer").join(
+        degrees.select(F.col("signer").alias("other"), F.col("number").alias("_other")), "other"
+    )
+    links = numbered.select(F.col("_signer").alias("signer"), F.col("_other").alias("other")).repartition("signer").persist()
+    standing = degrees.select(F.col("number").alias("signer"), F.col("n_cosigners").alias("core"))
+    (total, linked), before = standing.agg(F.sum("core"), F.count(F.lit(1))).first(), None
     while total != before:
-        near = links.join(standing.select(F.col("signer").alias("other"), F.col("core").alias("value")), "other")
-        counted = near.groupBy("signer", "value").agg(F.count(F.lit(1)).alias("n"))
-        reached = counted.withColumn("reached", F.least("value", F.sum("n").over(down)))
-        standing = reached.groupBy("signer").agg(F.max("reached").alias("core")).checkpoint()
+        standing = lowered(links, standing, linked <= SMALL_SIGNERS).checkpoint()
         total, before = standing.agg(F.sum("core")).first()[0], total
+    links.unpersist()
+    cores = degrees.join(standing.withColumnRenamed("signer", "number"), "number").select("signer", "n_cosigners", "core")
     return (
         signers.select("signer")
-        .join(degrees, "signer", "left")
-        .join(standing, "signer", "left")
+        .join(cores, "signer", "left")
         .select("signer", F.coalesce("n_cosigners", F.lit(0)).alias("n_cosigners"), F.coalesce("core", F.lit(0)).cast("int").alias("core"))
     )

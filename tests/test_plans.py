@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from billsieve.operators import pages
+from billsieve.operators import network, pages
 from billsieve.operators.refiled import similar_texts
 from billsieve.operators.search import SPEC_FIELDS, needs_bill
 from billsieve.plans import jobs
@@ -62,3 +62,13 @@ def test_pages_are_parsed_once(spark, tiny_dir, monkeypatch, name):
     monkeypatch.setattr(pages, "parse_pages", lambda *a: calls.append(a) or parse(*a))
     getattr(jobs, name)(spark, tiny_dir)
     assert len(calls) == 1
+
+
+def test_core_rounds_leave_links_in_place(spark):
+    links = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 2)], "signer long, other long").repartition("signer").persist()
+    assert links.count() == 4
+    standing = spark.createDataFrame([(1, 1), (2, 2), (3, 1)], "signer long, core long")
+    lower = network.lowered(links, standing, few=True)
+    assert "ENSURE_REQUIREMENTS" not in plan_of(lower)
+    assert {tuple(r) for r in lower.collect()} == {(1, 1), (2, 1), (3, 1)}
+    links.unpersist()
