@@ -7,7 +7,8 @@ import re
 
 import pytest
 
-from billsieve.operators import network, pages
+from billsieve.functions import text
+from billsieve.operators import extract, network, pages
 from billsieve.operators.refiled import similar_texts
 from billsieve.operators.search import SPEC_FIELDS, needs_bill
 from billsieve.plans import jobs
@@ -72,3 +73,14 @@ def test_core_rounds_leave_links_in_place(spark):
     assert "ENSURE_REQUIREMENTS" not in plan_of(lower)
     assert {tuple(r) for r in lower.collect()} == {(1, 1), (2, 1), (3, 1)}
     links.unpersist()
+
+
+def test_a_card_is_searched_once_for_its_link(spark, tiny_dir):
+    cards = pages.page_cards(jobs.pages_of(spark, tiny_dir)).select(extract.link())
+    assert plan_of(cards).count("(card_html#") == 1
+
+
+def test_white_space_runs_become_one_space(spark):
+    texts = ["a b", " a  b ", "\ta\u00a0b\n", "a \u2003\r\n b\u3000", "a\u0085 b", " ", "\n", ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(text.clean_text("t"), text.clean_or_null("t")).collect()
+    assert [tuple(r) for r in rows] == [("a b", "a b")] * 5 + [("", None)] * 3
